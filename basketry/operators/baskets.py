@@ -17,10 +17,6 @@ RULE_COLS = ["antecedent", "consequent", "antecedent_product_id", "consequent_pr
              "pair_order_count", "antecedent_order_count", "consequent_order_count",
              "support", "confidence", "lift", "antecedent_size", "consequent_size"]
 
-# Pairs a < b of a sorted array without repeats, one struct per pair.
-_PAIRS = ("flatten(transform(sequence(0, size(items) - 2), "
-          "i -> transform(slice(items, i + 2, size(items)), "
-          "b -> named_struct('a', items[i], 'b', b))))")
 
 
 class NoBasketsError(ValueError):
@@ -50,10 +46,15 @@ def item_frequencies(baskets: DataFrame) -> DataFrame:
 
 
 def _half_pair_counts(baskets: DataFrame) -> DataFrame:
-    """Counts of unordered pairs (a < b); baskets must hold sorted distinct items."""
+    """Counts of unordered pairs (a < b); baskets must hold sorted distinct items.
+
+    Each item at position i is paired with the items after it, using two
+    generators (``posexplode`` then ``explode`` of a slice) that stay inside
+    generated code, and the pairs are counted with a map-side combine.
+    """
     pairs = (baskets.filter(F.size("items") >= 2)
-             .select(F.explode(F.expr(_PAIRS)).alias("p"))
-             .select(F.col("p.a").alias("a"), F.col("p.b").alias("b")))
+             .select("items", F.posexplode("items").alias("i", "a"))
+             .select("a", F.explode(F.expr("slice(items, i + 2, size(items))")).alias("b")))
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -6,9 +6,9 @@ resolve a table through the manifest and never see a half-written version.
 The manifest is also what lets a stopped rebuild resume: each finished stage
 appends a record to a stage log.
 
-Published tables are registered in the session catalog under their plain
-names as external Parquet tables, so SQL, ``ANALYZE TABLE`` and catalog
-checks see them.
+Stored tables can be registered in the session catalog under their plain
+names as external Parquet tables (:meth:`TableStore.attach`), so SQL,
+``ANALYZE TABLE`` and catalog checks see them.
 """
 
 from __future__ import annotations
@@ -64,11 +64,12 @@ def _new_version() -> str:
 class TableStore:
     """Named, versioned Parquet tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, register: bool = True):
+    def __init__(self, spark: SparkSession, root: str, register: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.register = register
         self._paths: dict[str, str] | None = None
+        self._done: set[tuple[str, str]] | None = None
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, raw_root: str, area: str = "warehouse") -> "TableStore":
@@ -84,8 +85,10 @@ class TableStore:
             return None
 
     def _append_log(self, name: str, row: tuple, schema: str) -> None:
-        (self.spark.createDataFrame([row], schema).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/{name}"))
+        fields = [f.strip().split(" ")[0] for f in schema.split(",")]
+        record = self.spark.range(1).select(*[F.lit(v).cast("string").alias(f)
+                                              for f, v in zip(fields, row)])
+        record.write.mode("append").parquet(f"{self.root}/{name}")
 
     def paths(self) -> dict[str, str]:
         """Current version path of every table, from the manifest."""
@@ -148,11 +151,13 @@ class TableStore:
 
     # -- stages -------------------------------------------------------------------
     def stage_done(self, stage: str, fingerprint: str) -> bool:
-        log = self._read_log("_stages", _STAGE_SCHEMA)
-        if log is None:
-            return False
-        return not log.filter((F.col("stage") == stage)
-                              & (F.col("fingerprint") == fingerprint)).isEmpty()
+        if self._done is None:
+            log = self._read_log("_stages", _STAGE_SCHEMA)
+            self._done = set() if log is None else {
+                (r.stage, r.fingerprint) for r in log.select("stage", "fingerprint").distinct().collect()}
+        return (stage, fingerprint) in self._done
 
     def mark_done(self, stage: str, fingerprint: str) -> None:
         self._append_log("_stages", (stage, fingerprint, _new_version()), _STAGE_SCHEMA)
+        if self._done is not None:
+            self._done.add((stage, fingerprint))
