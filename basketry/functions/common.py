@@ -98,20 +98,35 @@ def count_rows(df: DataFrame, label: str, name_col: str = "table_name",
         F.lit(label).alias(name_col), F.col(count_col))
 
 
-# Largest side, in rows, that joins broadcast after a size check.
+# Largest side, in rows and in bytes of its columns, that joins broadcast
+# after a size check.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave it to a shuffle join.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` when it is proven small, else leave it to a shuffle join.
 
     The planner cannot size a side that comes out of outer joins or
-    aggregates (it multiplies the inputs' sizes), so the check counts the
-    rows.  Only small dimension-like sides go through here; the count of a
-    stored table is answered from file footers.
+    aggregates (it multiplies the inputs' sizes), so the check measures it:
+    one pass over at most ``max_rows + 1`` rows counts them and adds up
+    their bytes (8 per fixed-width value, the length of each string).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    width = []
+    for field in df.schema.fields:
+        if field.dataType.typeName() in ("string", "binary"):
+            width.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + F.lit(8))
+        else:
+            width.append(F.lit(8))
+    row_bytes = width[0]
+    for w in width[1:]:
+        row_bytes = row_bytes + w
+    sized = (df.limit(max_rows + 1)
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b"))
+             .first())
+    small = sized.n <= max_rows and (sized.b or 0) <= max_bytes
+    return F.broadcast(df) if small else df
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -17,6 +17,9 @@ RULE_COLS = ["antecedent", "consequent", "antecedent_product_id", "consequent_pr
              "pair_order_count", "antecedent_order_count", "consequent_order_count",
              "support", "confidence", "lift", "antecedent_size", "consequent_size"]
 
+# Baskets with more distinct products than this are paired chunk by chunk, so
+# no single task generates the quadratic pair set of a very large basket.
+PAIR_CHUNK = 512
 
 
 class NoBasketsError(ValueError):
@@ -45,16 +48,43 @@ def item_frequencies(baskets: DataFrame) -> DataFrame:
             .groupBy("product_id").agg(F.count(F.lit(1)).alias("item_order_count")))
 
 
-def _half_pair_counts(baskets: DataFrame) -> DataFrame:
+def _half_pair_counts(baskets: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
     """Counts of unordered pairs (a < b); baskets must hold sorted distinct items.
 
-    Each item at position i is paired with the items after it, using two
+    A basket of up to ``chunk`` items yields its pairs from its own row: each
+    item at position i is paired with the items after it, using two
     generators (``posexplode`` then ``explode`` of a slice) that stay inside
-    generated code, and the pairs are counted with a map-side combine.
+    generated code.  A larger basket is cut into about ``size / chunk``
+    chunks by a hash of the product; every pair of chunks (including a chunk
+    with itself) becomes its own row and is spread over tasks before its
+    pairs are generated, so each unordered pair is still emitted exactly
+    once but no task does more than ``chunk``-squared work for one basket.
+    Pairs are counted with a map-side combine.
     """
-    pairs = (baskets.filter(F.size("items") >= 2)
-             .select("items", F.posexplode("items").alias("i", "a"))
-             .select("a", F.explode(F.expr("slice(items, i + 2, size(items))")).alias("b")))
+    sized = baskets.filter(F.size("items") >= 2)
+    small = sized.filter(F.size("items") <= chunk)
+    direct = (small.select("items", F.posexplode("items").alias("i", "a"))
+              .select("a", F.explode(F.expr("slice(items, i + 2, size(items))")).alias("b")))
+
+    large = sized.filter(F.size("items") > chunk)
+    k = F.ceil(F.size("items") / F.lit(chunk)).cast("int")
+    members = (large.select("order_id", k.alias("_k"), F.explode("items").alias("p"))
+               .withColumn("_c", F.pmod(F.xxhash64("p"), F.col("_k")).cast("int")))
+    chunks = (members.groupBy("order_id", "_c")
+              .agg(F.array_sort(F.collect_list("p")).alias("items")))
+    left = chunks.select("order_id", F.col("_c").alias("_c1"), F.col("items").alias("_x"))
+    right = chunks.select("order_id", F.col("_c").alias("_c2"), F.col("items").alias("_y"))
+    chunk_pairs = (left.join(right, "order_id").filter(F.col("_c1") <= F.col("_c2"))
+                   .repartition("order_id", "_c1", "_c2"))
+    same = (chunk_pairs.filter(F.col("_c1") == F.col("_c2"))
+            .select(F.col("_x").alias("items"))
+            .select("items", F.posexplode("items").alias("i", "a"))
+            .select("a", F.explode(F.expr("slice(items, i + 2, size(items))")).alias("b")))
+    across = (chunk_pairs.filter(F.col("_c1") < F.col("_c2"))
+              .select("_y", F.explode("_x").alias("x"))
+              .select("x", F.explode("_y").alias("y"))
+              .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
+    pairs = direct.unionByName(same).unionByName(across)
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -68,18 +98,19 @@ def _mirror(half: DataFrame) -> DataFrame:
     return fwd.unionByName(back)
 
 
-def pair_counts(baskets: DataFrame) -> DataFrame:
+def pair_counts(baskets: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
     """Baskets holding each ordered pair of different products, both directions.
 
     Pairs are generated once as a < b, counted with a map-side combine, and
     mirrored; no basket is capped, so cost grows with the sum of squared
     basket sizes.
     """
-    return _mirror(_half_pair_counts(baskets))
+    return _mirror(_half_pair_counts(baskets, chunk))
 
 
 def association_rules(baskets: DataFrame, min_support: float = 0.005,
-                      min_confidence: float = 0.2, min_pair_count: int = 1) -> DataFrame:
+                      min_confidence: float = 0.2, min_pair_count: int = 1,
+                      chunk: int = PAIR_CHUNK) -> DataFrame:
     """One-item-to-one-item rules with support, confidence and lift.
 
     Thresholds are inclusive; lift is not filtered.  A pair is never more
@@ -99,7 +130,7 @@ def association_rules(baskets: DataFrame, min_support: float = 0.005,
                       .join(keep, "product_id", "left_semi"))
         candidates = (kept_lines.groupBy("order_id")
                       .agg(F.array_sort(F.collect_list("product_id")).alias("items")))
-    half = _half_pair_counts(candidates)
+    half = _half_pair_counts(candidates, chunk)
     if min_pair_count > 1:
         half = half.filter(F.col("n") >= F.lit(min_pair_count))
     pairs = _mirror(half)

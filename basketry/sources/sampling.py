@@ -52,15 +52,22 @@ def sample_manifest(sampled_orders: DataFrame, sampled_lines: DataFrame,
         F.array(*[F.lit(n) for n in LOOKUP_INPUTS]).alias("lookup_files"))
 
 
-def global_row_index(df: DataFrame, key: str, buckets: int = 64) -> DataFrame:
+# Rows per key range when numbering rows globally.
+ROWS_PER_RANGE = 2_000_000
+
+
+def global_row_index(df: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
     """Add ``row_index``: the 0-based position of each row in ascending ``key`` order.
 
-    The key must be unique and not NULL.  Rows are split into ``buckets``
-    key ranges at approximate quantiles; each range is numbered by its own
-    window and offset by the sizes of the ranges before it, so no task
-    numbers more than one range.  The result depends on the key alone, so a
+    The key must be unique and not NULL.  Rows are split into key ranges at
+    approximate quantiles (by default enough ranges for about
+    ``ROWS_PER_RANGE`` rows each); each range is numbered by its own window
+    and offset by the sizes of the ranges before it, so no task numbers
+    more than one range.  The result depends on the key alone, so a
     recomputed partition gets the same numbers.
     """
+    if buckets is None:
+        buckets = -(-df.count() // ROWS_PER_RANGE)
     buckets = max(2, buckets)
     probs = [i / buckets for i in range(1, buckets)]
     inner = sorted({float(v) for v in df.approxQuantile(key, probs, 1.0 / (4 * buckets))})

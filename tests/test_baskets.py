@@ -32,8 +32,8 @@ lines_strategy = st.lists(st.tuples(st.integers(1, 30), st.integers(1, 12)), min
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(lines=lines_strategy)
-def test_pair_and_item_counts_match_brute_force(spark, lines):
+@given(lines=lines_strategy, chunk=st.sampled_from([2, 3, 512]))
+def test_pair_and_item_counts_match_brute_force(spark, lines, chunk):
     df = spark.createDataFrame(lines, LINE_SCHEMA)
     found = baskets.build_baskets(df)
     n, items, pairs = _brute_pairs(lines)
@@ -41,14 +41,15 @@ def test_pair_and_item_counts_match_brute_force(spark, lines):
     got_items = {r.product_id: r.item_order_count for r in baskets.item_frequencies(found).collect()}
     assert got_items == dict(items)
     got_pairs = {(r.antecedent_product_id, r.consequent_product_id): r.pair_order_count
-                 for r in baskets.pair_counts(found).collect()}
+                 for r in baskets.pair_counts(found, chunk=chunk).collect()}
     assert got_pairs == dict(pairs)
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(lines=lines_strategy, support=st.sampled_from([0.0, 0.05, 0.2]),
-       confidence=st.sampled_from([0.0, 0.3, 0.6]), min_pairs=st.sampled_from([1, 2, 3]))
-def test_pruned_rules_equal_filtered_brute_force(spark, lines, support, confidence, min_pairs):
+       confidence=st.sampled_from([0.0, 0.3, 0.6]), min_pairs=st.sampled_from([1, 2, 3]),
+       chunk=st.sampled_from([2, 512]))
+def test_pruned_rules_equal_filtered_brute_force(spark, lines, support, confidence, min_pairs, chunk):
     df = spark.createDataFrame(lines, LINE_SCHEMA)
     found = baskets.build_baskets(df)
     n, items, pairs = _brute_pairs(lines)
@@ -58,7 +59,7 @@ def test_pruned_rules_equal_filtered_brute_force(spark, lines, support, confiden
         if s >= support and c >= confidence and nab >= min_pairs:
             expected[(a, b)] = (nab, pytest.approx(s), pytest.approx(c), pytest.approx(c / (items[b] / n)))
     got = {(r.antecedent_product_id, r.consequent_product_id): (r.pair_order_count, r.support, r.confidence, r.lift)
-           for r in baskets.association_rules(found, support, confidence, min_pairs).collect()}
+           for r in baskets.association_rules(found, support, confidence, min_pairs, chunk).collect()}
     assert got == expected
 
 
@@ -78,6 +79,16 @@ def test_edge_rules_and_recommendation(spark, edge_root):
     assert [x.recommended_product_id for x in recs.orderBy("rank").collect()] == [102, 101]
 
 
+def test_one_huge_basket_is_paired_in_chunks(spark):
+    # One order holds every product; the rest are small.
+    lines = [(1, p) for p in range(1, 301)] + [(o, p) for o in range(2, 40) for p in (o % 7 + 1, o % 5 + 10)]
+    found = baskets.build_baskets(spark.createDataFrame(lines, LINE_SCHEMA))
+    n, items, pairs = _brute_pairs(lines)
+    got = {(r.antecedent_product_id, r.consequent_product_id): r.pair_order_count
+           for r in baskets.pair_counts(found, chunk=16).collect()}
+    assert got == dict(pairs)
+
+
 def test_lift_is_symmetric(spark):
     lines = [(o, p) for o in range(40) for p in range(1, 6) if (o * p) % 3 != 0]
     found = baskets.build_baskets(spark.createDataFrame(lines, LINE_SCHEMA))
