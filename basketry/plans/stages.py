@@ -98,11 +98,8 @@ class Context:
 def ingest_raw_orders(ctx: Context) -> DataFrame:
     """Store the six raw inputs as typed tables and count their rows."""
     require_inputs(ctx.spark, ctx.raw_root, CORE_INPUTS)
-    counts = []
-    for name in CORE_INPUTS:
-        stored = ctx.publish(BRONZE[name], ctx.raw(name), require_rows=True)
-        counts.append(count_rows(stored, name))
-    return union_all(counts)
+    stored = ctx.store.publish_many({BRONZE[n]: ctx.raw(n) for n in CORE_INPUTS}, require_rows=True)
+    return union_all([count_rows(stored[BRONZE[n]], n) for n in CORE_INPUTS])
 
 
 def build_silver_layer(ctx: Context) -> DataFrame:
@@ -121,12 +118,14 @@ def build_silver_layer(ctx: Context) -> DataFrame:
 def build_star_schema(ctx: Context) -> DataFrame:
     """Store the dimensions, both facts and the user feature mart; report gold checks."""
     products = ctx.table("silver_products_enriched")
-    users = ctx.publish("dim_user", warehouse.dim_user(ctx.table("silver_user_history")))
-    ctx.publish("dim_product", warehouse.dim_product(products))
-    ctx.publish("dim_aisle", warehouse.dim_aisle(products))
-    ctx.publish("dim_department", warehouse.dim_department(products))
-    ctx.publish("dim_order_slot", warehouse.dim_order_slot(ctx.table("silver_orders"),
-                                                           ctx.params.daypart_bounds))
+    dims = ctx.store.publish_many({
+        "dim_user": warehouse.dim_user(ctx.table("silver_user_history")),
+        "dim_product": warehouse.dim_product(products),
+        "dim_aisle": warehouse.dim_aisle(products),
+        "dim_department": warehouse.dim_department(products),
+        "dim_order_slot": warehouse.dim_order_slot(ctx.table("silver_orders"), ctx.params.daypart_bounds),
+    })
+    users = dims["dim_user"]
     items = ctx.publish("fact_order_items", warehouse.fact_order_items(ctx.table("silver_order_items")))
     orders = ctx.publish("fact_orders", warehouse.fact_orders(items))
     ctx.publish("mart_user_features", warehouse.user_feature_mart(
@@ -291,8 +290,7 @@ def publish_report_pack(ctx: Context) -> DataFrame:
         "ranked_feature_importance": reports.ranked_feature_importance(
             t("report_classifier_feature_importance")),
     }
-    for name, frame in pack.items():
-        ctx.publish(f"dashboard_{name}", frame)
+    ctx.store.publish_many({f"dashboard_{name}": frame for name, frame in pack.items()})
     return core_table_counts(ctx)
 
 
@@ -320,7 +318,7 @@ def review_prescriptive_actions(ctx: Context) -> DataFrame:
 
 def release_smoke_check(ctx: Context) -> DataFrame:
     """Audit report tables, require rules, and store the validation gate verdicts."""
-    ctx.store.attach()
+    ctx.store.attach(REQUIRED_REPORT_TABLES)
     audit = ctx.publish("report_release_audit",
                         quality.report_table_audit(ctx.spark, REQUIRED_REPORT_TABLES))
     rules = ctx.publish("report_rule_summary",

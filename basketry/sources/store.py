@@ -1,8 +1,10 @@
 """Versioned table store on a shared folder.
 
 Parquet overwrites are not atomic, so every publish writes a new version
-folder and only then appends one record to an append-only manifest.  Readers
-resolve a table through the manifest and never see a half-written version.
+folder and only then adds one record to an append-only manifest (each record
+in a folder of its own, so concurrent publishes never share a commit).
+Readers resolve a table through the manifest and never see a half-written
+version.
 The manifest is also what lets a stopped rebuild resume: each finished stage
 appends a record to a stage log.
 
@@ -16,8 +18,11 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
 import time
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +75,7 @@ class TableStore:
         self.register = register
         self._paths: dict[str, str] | None = None
         self._done: set[tuple[str, str]] | None = None
+        self._lock = threading.Lock()
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, raw_root: str, area: str = "warehouse") -> "TableStore":
@@ -80,7 +86,7 @@ class TableStore:
     # -- manifest ---------------------------------------------------------------
     def _read_log(self, name: str, schema: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/*")
         except AnalysisException:
             return None
 
@@ -88,7 +94,7 @@ class TableStore:
         fields = [f.strip().split(" ")[0] for f in schema.split(",")]
         record = self.spark.range(1).select(*[F.lit(v).cast("string").alias(f)
                                               for f, v in zip(fields, row)])
-        record.write.mode("append").parquet(f"{self.root}/{name}")
+        record.write.mode("errorifexists").parquet(f"{self.root}/{name}/{_new_version()}")
 
     def paths(self) -> dict[str, str]:
         """Current version path of every table, from the manifest."""
@@ -113,7 +119,9 @@ class TableStore:
         """Make the files at ``path`` the current version of ``name``; readers switch now."""
         version = path.rstrip("/").rsplit("/", 1)[-1]
         self._append_log("_manifest", (name, version, path), _MANIFEST_SCHEMA)
-        self.paths()[name] = path
+        paths = self.paths()
+        with self._lock:
+            paths[name] = path
         if self.register:
             self._register(name, path)
         return self.spark.read.parquet(path)
@@ -126,6 +134,15 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.commit(name, path)
 
+    def publish_many(self, frames: Mapping[str, DataFrame], require_rows: bool = False,
+                     workers: int = 8) -> dict[str, DataFrame]:
+        """Publish independent tables concurrently; Spark runs their jobs side by side."""
+        self.paths()
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            futures = {name: pool.submit(self.publish, name, df, require_rows)
+                       for name, df in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def table(self, name: str) -> DataFrame:
         paths = self.paths()
         if name not in paths:
