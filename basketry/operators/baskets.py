@@ -118,13 +118,12 @@ def association_rules(baskets: DataFrame, min_support: float = 0.005,
     floors are dropped from the baskets before pairs are generated; this is
     exact and keeps the pair count from growing with rare products.
     """
-    n_baskets = baskets.agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    n_baskets = baskets.agg(F.count(F.lit(1)).cast("double")).scalar()
     freq = item_frequencies(baskets)
     candidates = baskets
     if min_support > 0 or min_pair_count > 1:
-        keep = (freq.crossJoin(n_baskets)
-                .filter((F.col("item_order_count") / F.col("_n") >= F.lit(min_support))
-                        & (F.col("item_order_count") >= F.lit(min_pair_count)))
+        keep = (freq.filter((F.col("item_order_count") / n_baskets >= F.lit(min_support))
+                            & (F.col("item_order_count") >= F.lit(min_pair_count)))
                 .select("product_id"))
         kept_lines = (baskets.select("order_id", F.explode("items").alias("product_id"))
                       .join(keep, "product_id", "left_semi"))
@@ -139,13 +138,12 @@ def association_rules(baskets: DataFrame, min_support: float = 0.005,
     b_freq = freq.select(F.col("product_id").alias("consequent_product_id"),
                          F.col("item_order_count").alias("consequent_order_count"))
     rules = (pairs.join(a_freq, "antecedent_product_id", "inner")
-             .join(b_freq, "consequent_product_id", "inner")
-             .crossJoin(n_baskets))
-    support = F.col("pair_order_count") / F.col("_n")
+             .join(b_freq, "consequent_product_id", "inner"))
+    support = F.col("pair_order_count") / n_baskets
     confidence = F.col("pair_order_count") / F.col("antecedent_order_count")
     rules = (rules.withColumn("support", support)
              .withColumn("confidence", confidence)
-             .withColumn("lift", F.col("confidence") / (F.col("consequent_order_count") / F.col("_n")))
+             .withColumn("lift", F.col("confidence") / (F.col("consequent_order_count") / n_baskets))
              .filter((F.col("support") >= F.lit(min_support))
                      & (F.col("confidence") >= F.lit(min_confidence))
                      & (F.col("pair_order_count") >= F.lit(min_pair_count))))

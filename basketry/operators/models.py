@@ -39,18 +39,16 @@ def exact_threshold(values: DataFrame, col: str, q: float) -> DataFrame:
     freq = values.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = freq.withColumn("_cum", F.sum("_c").over(w))
-    total = values.agg(F.count(F.lit(1)).alias("_n"))
-    pos = F.greatest(F.ceil(F.lit(q) * F.col("_n")), F.lit(1))
-    return (cum.crossJoin(total).filter(F.col("_cum") >= pos)
-            .agg(F.min("_v").alias("threshold")))
+    total = values.agg(F.count(F.lit(1))).scalar()
+    pos = F.greatest(F.ceil(F.lit(q) * total), F.lit(1))
+    return cum.filter(F.col("_cum") >= pos).agg(F.min("_v").alias("threshold"))
 
 
 def label_power_users(users: DataFrame, col: str = "total_orders", q: float = 0.75) -> DataFrame:
     """``power_user`` is 1 at or above the exact upper quartile of ``col`` (NULL as 0)."""
     filled = users.select("user_id", F.coalesce(F.col(col), F.lit(0)).cast("int").alias(col))
-    thr = exact_threshold(filled, col, q).select(
-        F.col("threshold").cast("int").alias("power_user_threshold"))
-    return (filled.crossJoin(thr)
+    thr = exact_threshold(filled, col, q).select(F.col("threshold").cast("int")).scalar()
+    return (filled.withColumn("power_user_threshold", thr)
             .withColumn("power_user",
                         (F.col(col) >= F.col("power_user_threshold")).cast("int")))
 
@@ -69,11 +67,9 @@ def approx_power_user_threshold(users: DataFrame, col: str = "total_orders", q:
     else:
         accuracy = max(1, math.ceil(1.0 / rank_error))
         thr = filled.agg(F.percentile_approx(col, q, accuracy).alias("approx_threshold"))
-    thr = thr.select(F.col("approx_threshold").cast("int"))
-    return (filled.crossJoin(thr)
-            .agg(F.first("approx_threshold", ignorenulls=True).alias("approx_threshold"),
-                 F.count_if(F.col(col) >= F.col("approx_threshold")).alias("power_users"))
-            .select(F.col("approx_threshold").cast("int"), F.col("power_users").cast("bigint")))
+    thr = thr.select(F.col("approx_threshold").cast("int")).scalar()
+    return (filled.agg(F.count_if(F.col(col) >= thr).alias("power_users"))
+            .select(thr.alias("approx_threshold"), F.col("power_users").cast("bigint")))
 
 
 # -- split --------------------------------------------------------------------------
@@ -195,14 +191,13 @@ def predict_basket_size(train: DataFrame, test: DataFrame,
 
 def regression_metrics(scored: DataFrame, train: DataFrame) -> DataFrame:
     """RMSE and R-squared on the test rows, and the RMSE of predicting the training mean."""
-    test_mean = scored.agg(F.avg(F.col("basket_size").cast("double")).alias("_tm"))
-    train_mean = train.agg(F.avg(F.col("basket_size").cast("double")).alias("_mm"))
+    test_mean = scored.agg(F.avg(F.col("basket_size").cast("double"))).scalar()
+    train_mean = train.agg(F.avg(F.col("basket_size").cast("double"))).scalar()
     y = F.col("basket_size").cast("double")
     err = y - F.col("prediction")
-    one = scored.crossJoin(test_mean).crossJoin(train_mean).agg(
+    one = scored.agg(
         F.sqrt(F.avg(err * err)).alias("linear_regression_rmse"),
-        (F.lit(1.0) - F.try_divide(F.sum(err * err),
-                                   F.sum((y - F.col("_tm")) * (y - F.col("_tm"))))
+        (F.lit(1.0) - F.try_divide(F.sum(err * err), F.sum((y - test_mean) * (y - test_mean)))
          ).alias("linear_regression_r2"),
-        F.sqrt(F.avg((y - F.col("_mm")) * (y - F.col("_mm")))).alias("mean_baseline_rmse"))
+        F.sqrt(F.avg((y - train_mean) * (y - train_mean))).alias("mean_baseline_rmse"))
     return metric_rows(one)

@@ -20,18 +20,22 @@ def _checks(one_row: DataFrame) -> DataFrame:
     return wide.unpivot([], cols, "check_name", "value")
 
 
+def _count(df: DataFrame):
+    """Row count of ``df`` as a scalar column (a subquery run once)."""
+    return df.agg(F.count(F.lit(1))).scalar()
+
+
 def silver_checks(orders: DataFrame, items: DataFrame, products: DataFrame,
                   users: DataFrame) -> DataFrame:
     """Row counts of the four silver tables and lines with a NULL order, user or product id."""
     null_key = (F.col("order_id").isNull() | F.col("user_id").isNull()
                 | F.col("product_id").isNull())
-    one = (orders.agg(F.count(F.lit(1)).alias("silver_orders"))
-           .crossJoin(items.agg(F.count(F.lit(1)).alias("silver_order_items"),
-                                F.count_if(null_key).alias("silver_order_items_null_keys")))
-           .crossJoin(products.agg(F.count(F.lit(1)).alias("silver_products_enriched")))
-           .crossJoin(users.agg(F.count(F.lit(1)).alias("silver_user_history"))))
-    return _checks(one.select("silver_orders", "silver_order_items", "silver_products_enriched",
-                              "silver_user_history", "silver_order_items_null_keys"))
+    one = items.agg(F.count(F.lit(1)).alias("silver_order_items"),
+                    F.count_if(null_key).alias("silver_order_items_null_keys"))
+    return _checks(one.select(_count(orders).alias("silver_orders"), "silver_order_items",
+                              _count(products).alias("silver_products_enriched"),
+                              _count(users).alias("silver_user_history"),
+                              "silver_order_items_null_keys"))
 
 
 def gold_checks(fact_items: DataFrame, fact_orders: DataFrame) -> DataFrame:
@@ -39,12 +43,11 @@ def gold_checks(fact_items: DataFrame, fact_orders: DataFrame) -> DataFrame:
     null_key = (F.col("order_id").isNull() | F.col("user_id").isNull()
                 | F.col("product_id").isNull() | F.col("department_id").isNull())
     bad_flag = ~F.coalesce(F.col("reordered").isin(0, 1), F.lit(False))
-    one = (fact_items.agg(F.count(F.lit(1)).alias("fact_order_items"),
-                          F.count_if(null_key).alias("fact_order_items_null_keys"),
-                          F.count_if(bad_flag).alias("fact_order_items_bad_reordered"))
-           .crossJoin(fact_orders.agg(F.count(F.lit(1)).alias("fact_orders"))))
-    return _checks(one.select("fact_order_items", "fact_orders", "fact_order_items_null_keys",
-                              "fact_order_items_bad_reordered"))
+    one = fact_items.agg(F.count(F.lit(1)).alias("fact_order_items"),
+                         F.count_if(null_key).alias("fact_order_items_null_keys"),
+                         F.count_if(bad_flag).alias("fact_order_items_bad_reordered"))
+    return _checks(one.select("fact_order_items", _count(fact_orders).alias("fact_orders"),
+                              "fact_order_items_null_keys", "fact_order_items_bad_reordered"))
 
 
 def report_table_audit(spark: SparkSession, required: Sequence[str]) -> DataFrame:

@@ -21,11 +21,13 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def kpi_summary(fact_orders: DataFrame, fact_items: DataFrame, rules: DataFrame,
                 stream_check: DataFrame) -> DataFrame:
-    """One headline row of four counts, built from one-row aggregates."""
-    return (fact_orders.agg(F.count(F.lit(1)).alias("total_orders"))
-            .crossJoin(fact_items.agg(F.count(F.lit(1)).alias("total_items")))
-            .crossJoin(rules.agg(F.count(F.lit(1)).alias("recommendation_rules")))
-            .crossJoin(stream_check.agg(F.count(F.lit(1)).alias("validated_stream_groups"))))
+    """One headline row of four counts; each count is a scalar subquery run once."""
+    def count(df: DataFrame):
+        return df.agg(F.count(F.lit(1))).scalar()
+    return fact_orders.agg(F.count(F.lit(1)).alias("total_orders")).select(
+        "total_orders", count(fact_items).alias("total_items"),
+        count(rules).alias("recommendation_rules"),
+        count(stream_check).alias("validated_stream_groups"))
 
 
 def orders_by_day(rollup: DataFrame) -> DataFrame:

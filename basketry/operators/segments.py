@@ -27,20 +27,19 @@ def standardize_features(users: DataFrame, cols: Sequence[str] = USER_FEATURES)
     """Zero-fill, then centre and scale each feature by its sample deviation.
 
     A feature with deviation 0 (or a single user) becomes 0 for every user.
-    Mean and deviation come from one global aggregate joined back as a
-    single row.
+    Mean and deviation come from one global aggregate, read as a scalar
+    subquery that Spark runs once.
     """
     filled = users.select("user_id", *[
         F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
-    stats = filled.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols],
-                       *[F.stddev_samp(c).alias(f"_s_{c}") for c in cols])
-    joined = filled.crossJoin(stats)
+    stats = filled.agg(F.struct(*[F.avg(c).alias(f"m_{c}") for c in cols],
+                                *[F.stddev_samp(c).alias(f"s_{c}") for c in cols])).scalar()
     scaled = []
     for c in cols:
-        s = F.col(f"_s_{c}")
-        scaled.append(F.when(s.isNotNull() & (s > 0), (F.col(c) - F.col(f"_m_{c}")) / s)
+        m, s = stats.getField(f"m_{c}"), stats.getField(f"s_{c}")
+        scaled.append(F.when(s.isNotNull() & (s > 0), (F.col(c) - m) / s)
                       .otherwise(F.lit(0.0)).alias(c))
-    return joined.select("user_id", *scaled)
+    return filled.select("user_id", *scaled)
 
 
 def _assembled(scaled: DataFrame, cols: Sequence[str]) -> DataFrame:

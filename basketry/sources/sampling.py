@@ -39,13 +39,15 @@ def sample_order_lines(sampled_orders: DataFrame, prior: DataFrame, train: DataF
 def sample_manifest(sampled_orders: DataFrame, sampled_lines: DataFrame,
                     modulus: int, remainder: int) -> DataFrame:
     """One record describing the sample: parameters and sizes."""
+    lines = sampled_lines.agg(F.struct(
+        F.count_if(F.col("source_split") == "prior").alias("prior"),
+        F.count_if(F.col("source_split") == "train").alias("train"))).scalar()
     orders = sampled_orders.agg(
         F.count(F.lit(1)).alias("sampled_orders"),
-        F.countDistinct("order_id").alias("sampled_order_ids"))
-    lines = sampled_lines.agg(
-        F.count_if(F.col("source_split") == "prior").alias("sampled_prior_rows"),
-        F.count_if(F.col("source_split") == "train").alias("sampled_train_rows"))
-    return orders.crossJoin(lines).select(
+        F.countDistinct("order_id").alias("sampled_order_ids"),
+        lines.getField("prior").alias("sampled_prior_rows"),
+        lines.getField("train").alias("sampled_train_rows"))
+    return orders.select(
         F.lit(modulus).cast("int").alias("sample_modulus"),
         F.lit(remainder).cast("int").alias("sample_remainder"),
         "sampled_orders", "sampled_order_ids", "sampled_prior_rows", "sampled_train_rows",
