@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import actions, baskets, cleaning, layout, models, olap, quality, reports, segments
+from basketry.operators import (actions, baskets, cleaning, layout, loyalty, models, olap, quality,
+                                reports, segments)
 from basketry.plans import stages
 from basketry.plans.layers import Layers
 from basketry.sources import raw, sampling
@@ -475,6 +476,20 @@ def publish_report_pack(spark, root):
     return _job(spark, root, "publish_report_pack")
 
 
+# -- loyalty ------------------------------------------------------------------------------
+def reorder_rate_by_department(spark, root):
+    L = Layers(spark, root)
+    return loyalty.reorder_rate_by_department(L.fact_order_items, L.dim_order_slot, L.dim_department)
+
+
+def basket_size_distribution(spark, root):
+    return loyalty.basket_size_distribution(Layers(spark, root).fact_orders)
+
+
+def repeat_purchase_gap(spark, root):
+    return loyalty.repeat_purchase_gap(Layers(spark, root).fact_order_items)
+
+
 # -- reviews and actions --------------------------------------------------------------------
 def feature_summary(spark, root):
     return actions.feature_summary(Layers(spark, root).user_feature_mart)
