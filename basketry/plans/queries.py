@@ -306,19 +306,23 @@ def export_replay_batches(spark, root):
             .groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_written")).orderBy("batch_id"))
 
 
-def _feed_folder(ctx: stages.Context) -> str:
-    """Land the order feed as one Parquet file per arrival batch, in batch order."""
+def _feed_folder(ctx: stages.Context) -> tuple[str, int]:
+    """Land the order feed as Parquet files per arrival batch, in batch order.
+
+    Returns the folder and the number of files each batch was written as.
+    """
     feed = ctx.raw("order_feed")
     batch_ids = [r.batch_id for r in feed.select("batch_id").distinct().orderBy("batch_id").collect()]
+    files = replay.files_per_batch(feed)
     folder = ctx.store.scratch("order_feed_files")
-    replay.write_arrival_files(feed, folder, batch_ids, feed.columns, fmt="parquet")
-    return folder
+    replay.write_arrival_files(feed, folder, batch_ids, feed.columns, fmt="parquet", files=files)
+    return folder, files
 
 
 def _streamed_feed(ctx: stages.Context) -> DataFrame:
-    folder = _feed_folder(ctx)
+    folder, files = _feed_folder(ctx)
     return stages.run_slot_stream(ctx, folder, raw.RAW_SCHEMAS["order_feed"], "parquet",
-                                  "stream_feed_slot_metrics")
+                                  "stream_feed_slot_metrics", files_per_trigger=files)
 
 
 def stream_slot_metrics(spark, root):

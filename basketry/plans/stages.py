@@ -198,14 +198,17 @@ def train_basket_size_regression(ctx: Context) -> DataFrame:
 
 
 def run_slot_stream(ctx: Context, folder: str, schema: str, fmt: str, target: str,
-                    checkpoint: str | None = None) -> DataFrame:
-    """Stream the files in ``folder`` one per trigger into ``target``; returns the final result."""
+                    checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+    """Stream the files in ``folder`` into ``target``, one arrival batch per trigger.
+
+    Returns the final result."""
     checkpoint = checkpoint or ctx.store.scratch(f"{target}_checkpoint")
 
     def replace_output(result: DataFrame, epoch: int) -> None:
         ctx.store.publish(target, result)
 
-    stream = replay.read_order_stream(ctx.spark, folder, schema, files_per_trigger=1, fmt=fmt)
+    stream = replay.read_order_stream(ctx.spark, folder, schema, files_per_trigger=files_per_trigger,
+                                      fmt=fmt)
     replay.stream_slot_metrics(stream, replace_output, checkpoint)
     return ctx.table(target)
 

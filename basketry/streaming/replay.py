@@ -56,17 +56,31 @@ def require_rows(df: DataFrame, what: str = "replay slice") -> DataFrame:
     return df
 
 
+# Rows per arrival file when a feed batch is landed as several files.
+ROWS_PER_FILE = 2_000_000
+
+
+def files_per_batch(df: DataFrame, batch_col: str = "batch_id",
+                    rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Files per arrival batch so that the largest batch has about ``rows_per_file`` rows a file."""
+    largest = df.groupBy(batch_col).count().agg(F.max("count")).first()[0] or 0
+    return max(1, -(-largest // rows_per_file))
+
+
 def write_arrival_files(df: DataFrame, folder: str, batch_ids, columns,
-                        batch_col: str = "batch_id", fmt: str = "csv") -> None:
-    """Append one file per batch into ``folder``, in the order of ``batch_ids``.
+                        batch_col: str = "batch_id", fmt: str = "csv", files: int = 1) -> None:
+    """Append each batch into ``folder`` as ``files`` files, in the order of ``batch_ids``.
 
     ``folder`` must be new, so it starts empty.  Each batch is one commit,
     so the commit order of the files is the arrival order a file stream
-    sees.  A batch must be small enough for one task to write.
+    sees; reading ``files`` files per trigger then takes one batch at a
+    time.  Several files per batch keep a large batch from being written
+    by one task.
     """
     for b in batch_ids:
-        writer = (df.filter(F.col(batch_col) == b).select(*columns).coalesce(1)
-                  .write.mode("append"))
+        rows = df.filter(F.col(batch_col) == b).select(*columns)
+        rows = rows.coalesce(1) if files == 1 else rows.repartition(files)
+        writer = rows.write.mode("append")
         if fmt == "csv":
             writer = writer.option("header", True).option("escape", '"')
         writer.format(fmt).save(folder)

@@ -75,3 +75,22 @@ def test_empty_slice_is_an_error(spark):
     empty = _orders(spark).limit(0)
     with pytest.raises(replay.EmptySliceError):
         replay.require_rows(replay.replay_slice(empty))
+
+
+def test_batches_of_several_files_stream_one_batch_per_trigger(spark, workdir):
+    orders = _orders(spark, 60).withColumn("batch_id", (F.col("order_id") % 3 + 1).cast("int"))
+    files = replay.files_per_batch(orders, rows_per_file=7)
+    assert files == 3
+    folder = str(workdir / "multi")
+    replay.write_arrival_files(orders, folder, [1, 2, 3], COLS, files=files)
+    store = TableStore(spark, str(workdir / "store-multi"), register=False)
+    epochs = []
+
+    def replace(result, epoch):
+        epochs.append(epoch)
+        store.publish("slots", result)
+
+    stream = replay.read_order_stream(spark, folder, FEED_FILE_SCHEMA, files_per_trigger=files)
+    replay.stream_slot_metrics(stream, replace, str(workdir / "ckpt-multi"))
+    assert len(epochs) == 3
+    assert _rows(store.table("slots")) == _rows(replay.slot_measures(orders, "stream"))
