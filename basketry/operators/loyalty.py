@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.baskets import association_rules, build_baskets
+
 # Upper bounds (inclusive) of the basket-size bands; larger baskets form the last band.
 BASKET_BANDS = ((1, "1"), (4, "2-4"), (9, "5-9"), (19, "10-19"))
 LAST_BAND = "20+"
@@ -78,3 +80,29 @@ def repeat_purchase_gap(fact_items: DataFrame) -> DataFrame:
     return stats.join(median, "product_id", "inner").select(
         "product_id", "repeat_purchases", "mean_gap", F.col("median_gap").cast("int"),
         F.col("min_gap").cast("int"), F.col("max_gap").cast("int"))
+
+
+def department_affinity(fact_items: DataFrame, departments: DataFrame) -> DataFrame:
+    """Support, confidence and lift between departments bought in the same order.
+
+    Each order's distinct known departments form a basket (orders touching
+    at least two departments count); the one-to-one rule metrics of the
+    product rules are computed on those baskets without thresholds, both
+    directions, with department names attached ('Unknown' when missing).
+    """
+    dept_lines = (fact_items.filter(F.col("department_id").isNotNull())
+                  .select("order_id", F.col("department_id").alias("product_id")))
+    rules = association_rules(build_baskets(dept_lines), 0.0, 0.0, 1)
+    names = departments.select("department_id", "department")
+    a = names.select(F.col("department_id").alias("antecedent_department_id"),
+                     F.coalesce("department", F.lit("Unknown")).alias("antecedent_department"))
+    b = names.select(F.col("department_id").alias("consequent_department_id"),
+                     F.coalesce("department", F.lit("Unknown")).alias("consequent_department"))
+    out = rules.select(F.col("antecedent_product_id").alias("antecedent_department_id"),
+                       F.col("consequent_product_id").alias("consequent_department_id"),
+                       F.col("pair_order_count").alias("orders_with_both"),
+                       "support", "confidence", "lift")
+    return (out.join(a, "antecedent_department_id", "left").join(b, "consequent_department_id", "left")
+            .select("antecedent_department_id", "antecedent_department", "consequent_department_id",
+                    "consequent_department", "orders_with_both", "support", "confidence", "lift")
+            .orderBy(F.col("lift").desc(), "antecedent_department_id", "consequent_department_id"))

@@ -494,6 +494,11 @@ def repeat_purchase_gap(spark, root):
     return loyalty.repeat_purchase_gap(Layers(spark, root).fact_order_items)
 
 
+def department_affinity(spark, root):
+    L = Layers(spark, root)
+    return loyalty.department_affinity(L.fact_order_items, L.dim_department)
+
+
 # -- reviews and actions --------------------------------------------------------------------
 def feature_summary(spark, root):
     return actions.feature_summary(Layers(spark, root).user_feature_mart)

@@ -39,3 +39,17 @@ def test_reorder_rate_counts_flags_above_zero(spark):
     got = {r.department_id: r for r in loyalty.reorder_rate_by_department(items, slots, deps).collect()}
     assert got[1].lines == 3 and got[1].reordered_lines == 2 and got[1].department == "produce"
     assert got[None].department == "Unknown" and got[None].reorder_rate == 1.0
+
+
+def test_department_affinity_matches_hand_counts(spark):
+    items = spark.createDataFrame(
+        [(1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (2, 3), (3, 3), (4, None), (4, 1)],
+        "order_id bigint, department_id bigint")
+    deps = spark.createDataFrame([(1, "produce"), (2, "dairy")], "department_id bigint, department string")
+    got = {(r.antecedent_department_id, r.consequent_department_id): r
+           for r in loyalty.department_affinity(items, deps).collect()}
+    # Baskets: {1, 2} and {1, 2, 3}; N = 2.
+    assert got[(1, 2)].orders_with_both == 2 and got[(1, 2)].lift == pytest.approx(1.0)
+    assert got[(3, 1)].confidence == pytest.approx(1.0) and got[(3, 1)].consequent_department == "produce"
+    assert got[(1, 3)].antecedent_department == "produce" and got[(2, 3)].consequent_department == "Unknown"
+    assert len(got) == 6
