@@ -95,14 +95,17 @@ def department_affinity(fact_items: DataFrame, departments: DataFrame) -> DataFr
     rules = association_rules(build_baskets(dept_lines), 0.0, 0.0, 1)
     names = departments.select("department_id", "department")
     a = names.select(F.col("department_id").alias("antecedent_department_id"),
-                     F.coalesce("department", F.lit("Unknown")).alias("antecedent_department"))
+                     F.col("department").alias("antecedent_department"))
     b = names.select(F.col("department_id").alias("consequent_department_id"),
-                     F.coalesce("department", F.lit("Unknown")).alias("consequent_department"))
+                     F.col("department").alias("consequent_department"))
     out = rules.select(F.col("antecedent_product_id").alias("antecedent_department_id"),
                        F.col("consequent_product_id").alias("consequent_department_id"),
                        F.col("pair_order_count").alias("orders_with_both"),
                        "support", "confidence", "lift")
     return (out.join(a, "antecedent_department_id", "left").join(b, "consequent_department_id", "left")
-            .select("antecedent_department_id", "antecedent_department", "consequent_department_id",
-                    "consequent_department", "orders_with_both", "support", "confidence", "lift")
+            .select("antecedent_department_id",
+                    F.coalesce("antecedent_department", F.lit("Unknown")).alias("antecedent_department"),
+                    "consequent_department_id",
+                    F.coalesce("consequent_department", F.lit("Unknown")).alias("consequent_department"),
+                    "orders_with_both", "support", "confidence", "lift")
             .orderBy(F.col("lift").desc(), "antecedent_department_id", "consequent_department_id"))
