@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketry.functions.common import union_all
 
 
-def _checks(one_row: DataFrame) -> DataFrame:
+def _check_rows(one_row: DataFrame) -> DataFrame:
     cols = one_row.columns
     wide = one_row.select(*[F.col(c).cast("bigint").alias(c) for c in cols])
     return wide.unpivot([], cols, "check_name", "value")
@@ -32,7 +32,7 @@ def silver_checks(orders: DataFrame, items: DataFrame, products: DataFrame,
                 | F.col("product_id").isNull())
     one = items.agg(F.count(F.lit(1)).alias("silver_order_items"),
                     F.count_if(null_key).alias("silver_order_items_null_keys"))
-    return _checks(one.select(_count(orders).alias("silver_orders"), "silver_order_items",
+    return _check_rows(one.select(_count(orders).alias("silver_orders"), "silver_order_items",
                               _count(products).alias("silver_products_enriched"),
                               _count(users).alias("silver_user_history"),
                               "silver_order_items_null_keys"))
@@ -46,7 +46,7 @@ def gold_checks(fact_items: DataFrame, fact_orders: DataFrame) -> DataFrame:
     one = fact_items.agg(F.count(F.lit(1)).alias("fact_order_items"),
                          F.count_if(null_key).alias("fact_order_items_null_keys"),
                          F.count_if(bad_flag).alias("fact_order_items_bad_reordered"))
-    return _checks(one.select("fact_order_items", _count(fact_orders).alias("fact_orders"),
+    return _check_rows(one.select("fact_order_items", _count(fact_orders).alias("fact_orders"),
                               "fact_order_items_null_keys", "fact_order_items_bad_reordered"))
 
 
