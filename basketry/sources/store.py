@@ -85,6 +85,7 @@ class TableStore:
 
     # -- manifest ---------------------------------------------------------------
     def _read_log(self, name: str, schema: str) -> DataFrame | None:
+        """Records under ``name``, one folder per record; None when there are none yet."""
         try:
             return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/*")
         except AnalysisException:
@@ -97,18 +98,33 @@ class TableStore:
         record.write.mode("errorifexists").parquet(f"{self.root}/{name}/{_new_version()}")
 
     def paths(self) -> dict[str, str]:
-        """Current version path of every table, from the manifest."""
-        if self._paths is None:
-            log = self._read_log("_manifest", _MANIFEST_SCHEMA)
-            if log is None:
-                self._paths = {}
-            else:
-                latest = log.groupBy("table_name").agg(F.max_by("path", "version").alias("path"))
-                self._paths = {r.table_name: r.path for r in latest.collect()}
-        return self._paths
+        """Current version path of every stored table, from the manifest."""
+        log = self._read_log("_manifest/*", _MANIFEST_SCHEMA)
+        found = {} if log is None else {
+            r.table_name: r.path
+            for r in log.groupBy("table_name").agg(F.max_by("path", "version").alias("path")).collect()}
+        with self._lock:
+            found.update(self._paths or {})
+            self._paths = found
+        return dict(found)
+
+    def _lookup(self, name: str) -> str | None:
+        """Current version path of one table; reads only that table's manifest records."""
+        with self._lock:
+            if self._paths is not None and name in self._paths:
+                return self._paths[name]
+        log = self._read_log(f"_manifest/{name}", _MANIFEST_SCHEMA)
+        if log is None:
+            return None
+        row = log.agg(F.max_by("path", "version").alias("path")).first()
+        if row is None or row.path is None:
+            return None
+        with self._lock:
+            self._paths = {**(self._paths or {}), name: row.path}
+        return row.path
 
     def exists(self, name: str) -> bool:
-        return name in self.paths()
+        return self._lookup(name) is not None
 
     # -- tables -------------------------------------------------------------------
     def new_path(self, name: str) -> str:
@@ -118,10 +134,9 @@ class TableStore:
     def commit(self, name: str, path: str) -> DataFrame:
         """Make the files at ``path`` the current version of ``name``; readers switch now."""
         version = path.rstrip("/").rsplit("/", 1)[-1]
-        self._append_log("_manifest", (name, version, path), _MANIFEST_SCHEMA)
-        paths = self.paths()
+        self._append_log(f"_manifest/{name}", (name, version, path), _MANIFEST_SCHEMA)
         with self._lock:
-            paths[name] = path
+            self._paths = {**(self._paths or {}), name: path}
         if self.register:
             self._register(name, path)
         return self.spark.read.parquet(path)
@@ -137,20 +152,19 @@ class TableStore:
     def publish_many(self, frames: Mapping[str, DataFrame], require_rows: bool = False,
                      workers: int = 8) -> dict[str, DataFrame]:
         """Publish independent tables concurrently; Spark runs their jobs side by side."""
-        self.paths()
         with ThreadPoolExecutor(max_workers=workers) as pool:
             futures = {name: pool.submit(self.publish, name, df, require_rows)
                        for name, df in frames.items()}
             return {name: f.result() for name, f in futures.items()}
 
     def table(self, name: str) -> DataFrame:
-        paths = self.paths()
-        if name not in paths:
-            raise KeyError(f"table {name} has not been stored under {self.root}")
-        return self.spark.read.parquet(paths[name])
+        return self.spark.read.parquet(self.path(name))
 
     def path(self, name: str) -> str:
-        return self.paths()[name]
+        found = self._lookup(name)
+        if found is None:
+            raise KeyError(f"table {name} has not been stored under {self.root}")
+        return found
 
     def _register(self, name: str, path: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
@@ -158,9 +172,12 @@ class TableStore:
 
     def attach(self, names=None) -> None:
         """Register stored tables in the session catalog under their names."""
-        for name, path in self.paths().items():
-            if names is None or name in names:
-                self._register(name, path)
+        if names is None:
+            targets = self.paths()
+        else:
+            targets = {n: p for n in names if (p := self._lookup(n)) is not None}
+        for name, path in targets.items():
+            self._register(name, path)
 
     def scratch(self, name: str) -> str:
         """A fresh folder under the store for files a job writes and reads back."""
@@ -168,13 +185,19 @@ class TableStore:
 
     # -- stages -------------------------------------------------------------------
     def stage_done(self, stage: str, fingerprint: str) -> bool:
+        """Whether ``stage`` finished with this fingerprint; reads only that stage's records."""
         if self._done is None:
-            log = self._read_log("_stages", _STAGE_SCHEMA)
-            self._done = set() if log is None else {
-                (r.stage, r.fingerprint) for r in log.select("stage", "fingerprint").distinct().collect()}
-        return (stage, fingerprint) in self._done
+            self._done = set()
+        if (stage, fingerprint) in self._done:
+            return True
+        log = self._read_log(f"_stages/{stage}", _STAGE_SCHEMA)
+        if log is not None and not log.filter(F.col("fingerprint") == fingerprint).isEmpty():
+            self._done.add((stage, fingerprint))
+            return True
+        return False
 
     def mark_done(self, stage: str, fingerprint: str) -> None:
-        self._append_log("_stages", (stage, fingerprint, _new_version()), _STAGE_SCHEMA)
-        if self._done is not None:
-            self._done.add((stage, fingerprint))
+        self._append_log(f"_stages/{stage}", (stage, fingerprint, _new_version()), _STAGE_SCHEMA)
+        if self._done is None:
+            self._done = set()
+        self._done.add((stage, fingerprint))
