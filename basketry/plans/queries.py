@@ -248,6 +248,22 @@ def segment_customers(spark, root):
     return _job(spark, root, "segment_customers")
 
 
+def segment_profiles(spark, root):
+    return _after(spark, root, "segment_customers").table("report_cluster_profiles")
+
+
+def named_cluster_profiles(spark, root):
+    return reports.named_cluster_profiles(segment_profiles(spark, root))
+
+
+def segment_sizes(spark, root):
+    return reports.segment_sizes(named_cluster_profiles(spark, root))
+
+
+def segment_actions(spark, root):
+    return actions.segment_actions(named_cluster_profiles(spark, root))
+
+
 def label_power_users(spark, root):
     return models.label_power_users(Layers(spark, root).user_feature_mart)
 
@@ -265,6 +281,10 @@ def classify_power_users(spark, root):
     return _after(spark, root, "train_power_user_classifier").table("mart_power_user_predictions")
 
 
+def classifier_metrics(spark, root):
+    return _after(spark, root, "train_power_user_classifier").table("report_classifier_metrics")
+
+
 def feature_importance(spark, root):
     return _after(spark, root, "train_power_user_classifier").table(
         "report_classifier_feature_importance")
@@ -283,6 +303,10 @@ def predict_basket_size(spark, root):
     return _after(spark, root, "train_basket_size_regression").table("mart_basket_size_predictions")
 
 
+def regression_metrics(spark, root):
+    return _after(spark, root, "train_basket_size_regression").table("report_regression_metrics")
+
+
 def train_basket_size_regression(spark, root):
     return _job(spark, root, "train_basket_size_regression")
 
