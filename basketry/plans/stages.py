@@ -47,7 +47,7 @@ REQUIRED_REPORT_TABLES = ("report_olap_cube", "report_olap_rollup", "report_olap
 
 @dataclass(frozen=True)
 class Params:
-    """Every tunable of the pipeline, with the defaults of the original jobs."""
+    """Every tunable of the pipeline, with its default."""
     min_support: float = 0.005
     min_confidence: float = 0.2
     min_pair_count: int = 1
