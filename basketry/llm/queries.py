@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import lines, mixing, packing, quality, secrets, tokens, toxicity
+from basketry.llm import jaccard, lines, mixing, packing, quality, secrets, tokens, toxicity
 from basketry.llm.common import saved, table
 
 
@@ -64,3 +64,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     labels = table(spark, root, "labels").select("doc_id", "toxic").filter(~held_out)
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document, by five-word shingles."""
+    return jaccard.near_duplicate_groups(table(spark, root, "documents"))
