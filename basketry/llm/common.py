@@ -1,4 +1,4 @@
-"""What the text operators share: the word pattern, working tables and byte-level hashing."""
+"""What the text operators share: the word pattern, working tables and hashing."""
 
 from __future__ import annotations
 
@@ -15,8 +15,6 @@ from basketry.sources.store import shared_root
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet table of a folder."""
@@ -48,15 +46,3 @@ def mix64(h: np.ndarray) -> np.ndarray:
     h *= np.uint64(0xD6E8FEB86659FD93)
     h ^= h >> np.uint64(32)
     return h
-
-
-def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each non-empty byte run ``data[start:end]``; runs are ordered and disjoint."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    lengths = ends - starts
-    powers = np.cumprod(np.full(int(lengths.max()), _MULTIPLIER))
-    inside = np.repeat(starts, lengths)
-    at = np.arange(len(inside)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    terms = (data[inside + at].astype(np.uint64) + np.uint64(1)) * powers[at]
-    return mix64(np.add.reduceat(terms, np.cumsum(lengths) - lengths) + lengths.astype(np.uint64))

@@ -21,42 +21,46 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.common import hash_runs, mix64, saved
+from basketry.llm.common import mix64, saved
 from basketry.llm.graph import components
 
 WORDS = 5
 # Similar means 100 * intersection >= PERCENT * union.
 PERCENT = 80
 # Segments per possible difference; more than one, as some segments of a set are empty.
-SPARE = 1.25
+SPARE = 1.6
 _ODD = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
-    """Sorted distinct 64-bit hashes of the five-word shingles of each text, A-Z in lower case.
+class _WordHashes(dict):
+    """64-bit hashes of words; keeps those of a bounded number of words per Python worker."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = xxhash.xxh64_intdigest(word)
+        if len(self) < 500_000:
+            self[word] = value
+        return value
+
+
+_hashes = _WordHashes()
+
+
+def shingle_set(text: str | None) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of the five-word shingles of a text, A-Z in lower case.
 
     A text with one to four words has one shingle, its whole word sequence; one without words has none.
     """
-    bodies = [(t or "").encode() for t in texts]
-    data = np.frombuffer(b" ".join(bodies) + b" ", np.uint8).copy()
-    data[(data >= 65) & (data <= 90)] += 32
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    edge = np.flatnonzero(np.diff(np.concatenate(([True], space)).astype(np.int8)))
-    starts, ends = edge[::2], edge[1::2]
-    words = hash_runs(data, starts, ends)
-    offsets = np.cumsum([0] + [len(b) + 1 for b in bodies])
-    cuts = np.searchsorted(starts, offsets)
-    out = []
-    for a, b in zip(cuts, cuts[1:]):
-        own, n = words[a:b], min(WORDS, b - a)
-        total = np.zeros(max(b - a - n + 1, 0) if n else 0, np.uint64)
-        for k in range(n):
-            total = total * _ODD + own[k:k + len(total)]
-        out.append(np.unique(mix64(total + np.uint64(n))))
-    return out
+    found = (text or "").encode().lower().split()  # bytes: only ASCII letters and white space count
+    words = np.fromiter(map(_hashes.__getitem__, found), np.uint64, len(found))
+    n = min(WORDS, len(words))
+    total = np.zeros(len(words) - n + 1 if n else 0, np.uint64)
+    for k in range(n):
+        total = total * _ODD + words[k:k + len(total)]
+    return np.unique(mix64(total + np.uint64(n)))
 
 
 def band_of(size: int) -> int:
@@ -79,7 +83,7 @@ def allocation(band: int) -> tuple[int, int, bool]:
     top = int(_band_tops()[band])
     most = top * (100 - PERCENT) // PERCENT
     exact, loose = ceil(SPARE * (most + 1)), ceil((most + 1) / 2)
-    chance = lambda held: 1 + 200 * 0.2 ** held
+    chance = lambda held: 1 + 40 * 0.2 ** held
     if (top + loose) * chance(top / loose - 1) < exact * chance(top / exact):
         return most, loose, True
     return most, exact, False
@@ -114,52 +118,50 @@ def set_keys(shingles: np.ndarray, band: int) -> tuple[np.ndarray, int]:
         if enough or deal == 255:
             break
         deal += 1
-    own_most = len(shingles) * (100 - PERCENT) // PERCENT
+    # A partner is at most as large as the similarity allows, or as the larger sets of this band.
+    size = len(shingles)
+    partner = size * 100 // PERCENT if size <= _band_tops()[band] else int(_band_tops()[band])
+    own_most = (size + partner) * (100 - PERCENT) // (100 + PERCENT)
     need = 1 if loose or deal else max(1, len(keys[0]) - own_most)
     return np.concatenate(keys), need
 
 
-def _describe(docs: DataFrame, text: str) -> DataFrame:
-    """Per text: hash of the text, id and size of its shingle set, and its keys for both its bands."""
-    rows = docs.select(F.xxhash64(text).alias("body"), F.col(text).alias("text")).filter("text IS NOT NULL")
+def _describe(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """What one pass over the texts gives: per text its shingle count, and the keys of its set.
+
+    Rows with a ``need`` are keys: (key, owner, need). The others are texts: the id of the shingle
+    set (owner), its size, the document's key (id) and a hash of the text (body).
+    """
+    rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("body"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                owners, needs, keys, counts = [], [], [], []
-                for shingles in shingle_sets(part["text"].to_pylist()):
+                owners, needs, keys, counts, sets, sizes = [], [], [], [], [], []
+                for shingles in map(shingle_set, part["text"].to_pylist()):
+                    sizes.append(len(shingles))
                     if not len(shingles):
+                        sets.append(None)
                         continue
-                    name = int(mix64(np.array([np.add.reduce(mix64(shingles))]) + np.uint64(len(shingles)))[0]) & ~1
+                    name = int(mix64(np.array([np.add.reduce(mix64(shingles))]) + np.uint64(len(shingles))).view(np.int64)[0]) & ~1
+                    sets.append(name)
                     band = band_of(len(shingles))
                     for lower in (0, 1) if band else (0,):
                         own, need = set_keys(shingles, band - lower)
                         keys.append(own), counts.append(len(own)), needs.append(need), owners.append(name | lower)
-                if keys:
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.concatenate(keys).view(np.int64)),
-                        pa.array(np.repeat(np.array(owners, np.uint64).view(np.int64), counts)),
-                        pa.array(np.repeat(np.array(needs, np.int32), counts))], names=["key", "owner", "need"])
-
-    return rows.mapInArrow(run, "key long, owner long, need int")
-
-
-def shingle_counts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of ``docs``: the key, a hash of the text, the id of its shingle set (NULL if empty) and its size."""
-    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("body"), F.col(text).alias("text"))
+                n, m = sum(counts), len(part)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate([*keys, mix64(part["body"].to_numpy(zero_copy_only=False).view(np.uint64))]).view(np.int64)),
+                    pa.concat_arrays([pa.array(np.repeat(np.array(owners, np.int64), counts)), pa.array(sets, pa.int64())]),
+                    pa.concat_arrays([pa.array(np.repeat(np.array(needs, np.int32), counts)), pa.nulls(m, pa.int32())]),
+                    pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(sizes, pa.int64())]),
+                    pa.concat_arrays([pa.nulls(n, part["id"].type), part["id"]]),
+                    pa.concat_arrays([pa.nulls(n, pa.int64()), part["body"]])],
+                    names=["key", "owner", "need", "n_shingles", "id", "body"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                sets = shingle_sets(part["text"].to_pylist())
-                names = [int(mix64(np.array([np.add.reduce(mix64(s))]) + np.uint64(len(s))).view(np.int64)[0]) & ~1 if len(s) else None for s in sets]
-                yield pa.RecordBatch.from_arrays([part["key"], part["body"], pa.array(names, pa.int64()), pa.array([len(s) for s in sets], pa.int64())],
-                                                 names=["key", "body", "set", "n_shingles"])
-
-    kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key {kind}, body long, set long, n_shingles long")
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"key long, owner long, need int, n_shingles long, id {kind}, body long")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -170,11 +172,10 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for at in range(0, len(batch), 250):
-                part = batch.slice(at, 250)
-                for x, y in zip(*(shingle_sets(part[c].to_pylist()) for c in ("text_a", "text_b"))):
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    linked.append(100 * both >= PERCENT * (len(x) + len(y) - both))
+            for a, b in zip(batch["text_a"], batch["text_b"]):
+                x, y = shingle_set(a.as_py()), shingle_set(b.as_py())
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                linked.append(100 * both >= PERCENT * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return rows.mapInArrow(run, "a long, b long")
@@ -182,12 +183,27 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _promising(rows: DataFrame, group: str) -> DataFrame:
     """Rows (key, owner, need, ...) of keys held by more than one ``group``, for owners with enough such keys."""
-    for _ in range(2):
-        held = rows.groupBy("key").agg(F.min(group).alias("x"), F.max(group).alias("y")).filter("x <> y").select("key")
-        rows = rows.join(held, "key", "left_semi")
-        enough = rows.groupBy("owner").agg(F.count("*").alias("n"), F.max("need").alias("need")).filter("n >= need").select("owner")
-        rows = rows.join(enough, "owner", "left_semi")
-    return rows
+    key, owner = Window.partitionBy("key"), Window.partitionBy("owner")
+    return (rows.withColumn("x", F.min(group).over(key)).withColumn("y", F.max(group).over(key)).filter("x <> y")
+            .withColumn("n", F.count("*").over(owner)).filter("n >= need").drop("x", "y", "n"))
+
+
+def _pairs_between_groups(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in different components that share as many keys as similar sets must.
+
+    Sets that share ``need`` keys also share one of those left after each drops its ``need - 1`` most
+    frequent keys, so pairs are formed on the rare keys only, then counted on all.
+    """
+    counts = rows.groupBy("key").agg(F.count("*").alias("frequency"))
+    own = Window.partitionBy("owner")
+    rare = (rows.join(counts, "key").withColumn("place", F.row_number().over(own.orderBy("frequency", "key")))
+            .withColumn("held", F.count("*").over(own)).filter("place <= held - need + 1"))
+    side = lambda o, s, c: rare.select("key", F.col("owner").alias(o), F.col("set").alias(s), F.col("component").alias(c))
+    met = side("o", "a", "c").join(side("p", "b", "d"), "key").filter("a < b AND c <> d").select("a", "b", "o", "p").distinct()
+    keys = rows.groupBy("owner").agg(F.collect_list("key").alias("keys"), F.max("need").alias("need"))
+    full = lambda o, k, n: keys.select(F.col("owner").alias(o), F.col("keys").alias(k), F.col("need").alias(n))
+    return (met.join(full("o", "x", "n"), "o").join(full("p", "y", "m"), "p")
+            .filter(F.size(F.array_intersect("x", "y")) >= F.greatest("n", "m")).select("a", "b").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -198,38 +214,33 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     equal sets are handled as one, so copies cost nothing.
     """
     # Owners are set ids; the lowest bit tells the own band's keys from those of the band below.
-    every = _describe(docs, text).repartition("key")
     per_key = Window.partitionBy("key")
-    set_of = lambda c: F.col(c).bitwiseAND(F.lit(-2))
-    shared = (every.withColumn("x", F.min(set_of("owner")).over(per_key)).withColumn("y", F.max(set_of("owner")).over(per_key))
-              .filter("x <> y").select("key", "owner", "need"))
-    shared = saved(shared.distinct().withColumn("set", set_of("owner")), "keys")
+    name = F.when(F.col("need").isNotNull(), F.col("owner").bitwiseAND(F.lit(-2)))
+    described = saved(_describe(docs, key, text).repartition("key")
+                      .withColumn("x", F.min(name).over(per_key)).withColumn("y", F.max(name).over(per_key))
+                      .filter("need IS NULL OR x <> y").drop("x", "y"), "described")
+    members = described.filter("need IS NULL").select("id", "body", "n_shingles", F.col("owner").alias("set"))
+    shared = described.filter("need IS NOT NULL").select("key", "owner", "need", name.alias("set")).distinct()
     shared = saved(_promising(shared, "set"), "keys")
-    members = saved(shingle_counts(docs, key, text), "members")
-    wanted = shared.select("set").distinct()
-    bodies = members.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("body").alias("body"))
+    bodies = members.join(shared.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("body").alias("body"))
     texts = saved(docs.select(F.xxhash64(text).alias("body"), F.col(text).alias("text")).join(bodies, "body")
                   .groupBy("set").agg(F.first("text").alias("text")), "texts")
 
-    least = shared.groupBy("key").agg(F.min("set").alias("b"))
-    likely = (shared.join(least, "key").filter("set <> b").groupBy("set", "b").count()
+    # The partner tried first is the most typical set of a key: the one whose keys are the most common.
+    typical = (shared.withColumn("others", F.count("*").over(per_key)).withColumn("score", F.sum("others").over(Window.partitionBy("set")))
+               .withColumn("b", F.max(F.struct("score", "set")).over(per_key)["set"]))
+    likely = (typical.filter("set <> b").groupBy("set", "b").count()
               .groupBy("set").agg(F.max_by("b", F.struct("count", "b")).alias("b")).withColumnRenamed("set", "a"))
     links = saved(_similar(likely, texts), "links")
-    groups = components(links)
-
-    labelled = (shared.join(groups.withColumnRenamed("node", "set"), "set", "left")
-                .withColumn("component", F.coalesce("component", "set")))
-    apart = saved(_promising(labelled, "component"), "keys")
-    one = apart.select("key", F.col("owner").alias("o"), F.col("set").alias("a"), F.col("component").alias("c"), F.col("need").alias("n"))
-    two = apart.select("key", F.col("owner").alias("p"), F.col("set").alias("b"), F.col("component").alias("d"), F.col("need").alias("m"))
-    left = (one.join(two, "key").filter("a < b AND c <> d").groupBy("a", "b", "o", "p")
-            .agg(F.count("*").alias("k"), F.max(F.greatest("n", "m")).alias("need")).filter("k >= need").select("a", "b").distinct())
-    groups = components(links.union(_similar(left, texts)))
-
-    of_set = members.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    first = of_set.filter("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("first"))
+    groups = components(links).withColumnRenamed("node", "set")
+    labelled = shared.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    left = saved(_pairs_between_groups(saved(_promising(labelled, "component"), "keys")), "pairs")
+    groups = components(links.union(_similar(left, texts))).withColumnRenamed("node", "set")
+
+    of_set = members.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    first = of_set.filter("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("first"))
     return (of_set.join(first, "component", "left")
-            .select(F.col("key").alias(key), "n_shingles", F.coalesce("first", "key").alias("component_id")))
+            .select(F.col("id").alias(key), "n_shingles", F.coalesce("first", "id").alias("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
