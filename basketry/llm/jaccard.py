@@ -246,7 +246,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the least key.
 
-    Rows without words, or with a NULL key, stay. Of repeated rows with the least key one stays.
+    Rows without words, or with a NULL key, stay; so do all rows that share the least key.
     """
     groups = near_duplicate_groups(docs, key, text).filter(F.col(key) > F.col("component_id")).select(F.col(key).alias("k")).distinct()
     rows = docs.select(F.struct("*").alias("doc"), F.col(key).alias("k"))

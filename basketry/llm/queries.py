@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import jaccard, lines, mixing, packing, quality, secrets, tokens, toxicity
+from basketry.llm import embeddings, jaccard, lines, mixing, packing, passages, quality, secrets, tokens, toxicity
 from basketry.llm.common import saved, table
 
 
@@ -69,3 +69,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document, by five-word shingles."""
     return jaccard.near_duplicate_groups(table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document lies in long passages that also stand elsewhere."""
+    left = passages.drop_repeated_passages(table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embeddings.near_duplicate_vectors(table(spark, root, "embeddings"))
