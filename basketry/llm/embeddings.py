@@ -25,7 +25,7 @@ SIMILARITY = 0.98
 # The codebooks are fitted on about this many vectors, picked by a hash of their id.
 SAMPLE = 10_000
 # Vectors per cell to aim at, and the most on either side of one comparison.
-PER_CELL, BLOCK = 500, 2048
+PER_CELL, BLOCK = 2000, 2048
 
 
 def fit_codebook(points: np.ndarray, codes: int, rounds: int = 12) -> np.ndarray:
@@ -68,14 +68,20 @@ def visit_cells(first: np.ndarray, second: np.ndarray, limit: float) -> list[int
     return found
 
 
+def _unit(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
+    """Vectors of an Arrow list column, in double precision and scaled to length one."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    points = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows, -1)
+    return points / np.sqrt((points ** 2).sum(1))[:, None]
+
+
 def _links(batch: pa.Table, similarity: float) -> pa.Table:
     """Links of one block: per vector looked up its number, and one representative of its group here."""
     stored, asked = (batch.filter(pa.compute.equal(batch["asked"], side)) for side in (False, True))
-    unit = lambda t: np.array(t["vector"].to_pylist(), np.float64).reshape(t.num_rows, -1)
     if not stored.num_rows or not asked.num_rows:
         return pa.table({c: pa.array([], pa.int64()) for c in ("row", "id", "n", "least")})
     (rows_s, ids_s), (rows_a, ids_a) = ((t["row"].to_numpy(), t["id"].to_numpy()) for t in (stored, asked))
-    linked = (unit(asked) @ unit(stored).T >= similarity) & (rows_a[:, None] != rows_s[None])
+    linked = (_unit(asked["vector"], len(rows_a)) @ _unit(stored["vector"], len(rows_s)).T >= similarity) & (rows_a[:, None] != rows_s[None])
     counts, most = linked.sum(1), np.iinfo(np.int64).max
     low_a, low_s = ids_a.copy(), ids_s.copy()
     while counts.any():
@@ -101,28 +107,28 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
     value = F.transform(vector, lambda x: x.cast("double"))
     norm = F.sqrt(F.aggregate(value, F.lit(0.0), lambda a, x: a + x * x))
     rows = saved(vectors.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("id"), F.col(label).alias("label"),
-                                norm.alias("norm"), value.alias("vector")), "vectors")
+                                norm.alias("norm"), F.col(vector).alias("vector")), "vectors")
     usable = rows.filter("id IS NOT NULL AND label IS NOT NULL AND norm > 0 AND norm < double('infinity')")
-    usable = usable.select("row", "id", "label", F.transform("vector", lambda x: x / F.col("norm")).alias("vector"))
     size = F.size("vector")
     total, widest = usable.agg(F.count("*"), F.max(size)).first()
-    picked = usable.filter((size == (widest or 0)) & (F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1e6 * SAMPLE / max(total, 1))).select("vector").collect()
-    sample = np.array([r.vector for r in picked], np.float64).reshape(len(picked), widest or 0)
+    picked = usable.filter((size == (widest or 0)) & (F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1e6 * SAMPLE / max(total, 1))).select("vector", "norm").collect()
+    sample = np.array([np.array(r.vector) / r.norm for r in picked], np.float64).reshape(len(picked), widest or 0)
     half, codes = (widest or 0) // 2, min(256, max(2, ceil((total / PER_CELL) ** 0.5)))
     books = fit_codebook(sample[:, :half], codes), fit_codebook(sample[:, half:], codes)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = np.array(batch["vector"].to_pylist(), np.float64).reshape(len(batch), -1)
             if not len(batch):
                 continue
+            points = _unit(batch["vector"], len(batch))
             (i, first), (j, second) = _reach(points[:, :half], books[0]), _reach(points[:, half:], books[1])
             cells = [visit_cells(a, b, 2 - 2 * similarity + 1e-9) for a, b in zip(first, second)]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("row", "id", "label", "vector")), pa.array(i * len(books[1]) + j),
                                               pa.array(cells, pa.list_(pa.int64()))], names=["row", "id", "label", "vector", "own", "near"])
 
     kind = rows.schema["label"].dataType.simpleString()
-    placed = usable.filter(size == (widest or 0)).mapInArrow(place, f"row long, id long, label {kind}, vector array<double>, own long, near array<long>")
+    floats = rows.schema["vector"].dataType.simpleString()
+    placed = usable.filter(size == (widest or 0)).select("row", "id", "label", "vector").mapInArrow(place, f"row long, id long, label {kind}, vector {floats}, own long, near array<long>")
     own = F.array(F.struct(F.col("own").alias("cell"), F.lit(False).alias("asked")))
     near = F.transform("near", lambda c: F.struct(c.alias("cell"), F.lit(True).alias("asked")))
     sides = placed.select("row", "id", "label", "vector", F.explode(F.concat(own, near)).alias("s")).select("row", "id", "label", "vector", "s.*")
