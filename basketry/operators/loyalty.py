@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.functions.common import broadcast_if_small
 from basketry.operators.baskets import association_rules, build_baskets
 
 # Upper bounds (inclusive) of the basket-size bands; larger baskets form the last band.
@@ -20,7 +21,7 @@ def reorder_rate_by_department(fact_items: DataFrame, slots: DataFrame,
     once).  Lines whose weekday or hour is NULL match no slot.
     """
     lines = (fact_items.select("department_id", "order_dow", "order_hour_of_day", "reordered")
-             .join(slots.select("order_dow", "order_hour_of_day", "daypart"),
+             .join(broadcast_if_small(slots.select("order_dow", "order_hour_of_day", "daypart")),
                    ["order_dow", "order_hour_of_day"], "inner"))
     per_cell = lines.groupBy("department_id", "daypart").agg(
         F.count(F.lit(1)).alias("lines"),

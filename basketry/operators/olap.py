@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.common import null_safe_full_join
+from basketry.functions.common import broadcast_if_small, null_safe_full_join
 
 
 def demand_cube(fact_items: DataFrame, dims=("department_id", "order_dow")) -> DataFrame:
@@ -63,14 +63,14 @@ def daypart_department_baskets(fact_items: DataFrame, fact_orders: DataFrame,
 
     Each line takes its order's basket size, so an order with five lines in a
     department counts five times.  Lines with a NULL weekday or hour match no
-    slot.  The slot side is tiny in practice; the planner broadcasts it once
-    its measured size is under the broadcast threshold.
+    slot.  The slots are broadcast after a check of their size, so the lines keep
+    their partitioning by order.
     """
     lines = fact_items.select("order_id", "order_dow", "order_hour_of_day", "department_id")
     sizes = fact_orders.select("order_id", "basket_size")
     slot = slots.select("order_dow", "order_hour_of_day", "daypart")
     joined = (lines.join(sizes, "order_id", "inner")
-              .join(slot, ["order_dow", "order_hour_of_day"], "inner"))
+              .join(broadcast_if_small(slot), ["order_dow", "order_hour_of_day"], "inner"))
     return joined.groupBy("daypart", "department_id").agg(
         F.countDistinct("order_id").alias("orders_seen"),
         F.avg(F.col("basket_size").cast("double")).alias("avg_basket_size"))

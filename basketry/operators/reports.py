@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.common import count_rows, day_name, top_k, union_all
+from basketry.functions.common import broadcast_if_small, count_rows, day_name, top_k, union_all
 from basketry.operators.baskets import rule_order
 
 
@@ -86,7 +86,7 @@ def top_products(fact_items: DataFrame, products: DataFrame, k: int = 15) -> Dat
     """Top k product names by lines then distinct orders; namesakes merge."""
     names = products.select("product_id", "product_name")
     per_name = (fact_items.select("order_id", "product_id")
-                .join(names, "product_id", "left")
+                .join(broadcast_if_small(names), "product_id", "left")
                 .groupBy("product_name")
                 .agg(F.count(F.lit(1)).alias("items_seen"),
                      F.countDistinct("order_id").alias("distinct_orders")))

@@ -31,7 +31,8 @@ def _ctx(spark: SparkSession, root: str) -> stages.Context:
 
 
 def _store(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
-    return TableStore.for_inputs(spark, root).publish(name, df)
+    """Store a query's table beside the pipeline's own tables, not over them."""
+    return TableStore.for_inputs(spark, root, area="queries").publish(name, df)
 
 
 def _job(spark: SparkSession, root: str, stage: str) -> DataFrame:
@@ -330,23 +331,12 @@ def export_replay_batches(spark, root):
             .groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_written")).orderBy("batch_id"))
 
 
-def _feed_folder(ctx: stages.Context) -> tuple[str, int]:
-    """Land the order feed as Parquet files per arrival batch, in batch order.
-
-    Returns the folder and the number of files each batch was written as.
-    """
-    feed = ctx.raw("order_feed")
-    batch_ids = [r.batch_id for r in feed.select("batch_id").distinct().orderBy("batch_id").collect()]
-    files = replay.files_per_batch(feed)
-    folder = ctx.store.scratch("order_feed_files")
-    replay.write_arrival_files(feed, folder, batch_ids, feed.columns, fmt="parquet", files=files)
-    return folder, files
-
-
 def _streamed_feed(ctx: stages.Context) -> DataFrame:
-    folder, files = _feed_folder(ctx)
-    return stages.run_slot_stream(ctx, folder, raw.RAW_SCHEMAS["order_feed"], "parquet",
-                                  "stream_feed_slot_metrics", files_per_trigger=files)
+    """Land the order feed batch by batch and stream each into the slot measures."""
+    folder, checkpoint = ctx.store.scratch("order_feed_files"), ctx.store.scratch("order_feed_checkpoint")
+    replay.land_batches(ctx.raw("order_feed"), ctx.store.scratch("order_feed_batches"), folder, lambda: stages.run_slot_stream(
+        ctx, folder, raw.RAW_SCHEMAS["order_feed"], "parquet", "stream_feed_slot_metrics", checkpoint, files_per_trigger=None))
+    return ctx.table("stream_feed_slot_metrics")
 
 
 def stream_slot_metrics(spark, root):

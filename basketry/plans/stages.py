@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from basketry.functions.common import count_rows, union_all
 from basketry.operators import (actions, baskets, cleaning, layout, models, olap, quality, reports,
                                 segments, warehouse)
-from basketry.sources.raw import CORE_INPUTS, FEED_FILE_SCHEMA, read_raw, require_inputs
+from basketry.sources.raw import CORE_INPUTS, FEED_FILE_SCHEMA, input_path, read_raw, require_inputs
 from basketry.sources.store import TableStore, code_fingerprint
 from basketry.streaming import replay
 
@@ -83,6 +83,17 @@ class Context:
         self.raw_root = raw_root
         self.store = store or TableStore.for_inputs(spark, raw_root)
         self.params = params or Params()
+        self._inputs: str | None = None
+
+    def inputs_fingerprint(self) -> str:
+        """Hash of the path, size and time of every file of the raw inputs; read once per context."""
+        if self._inputs is None:
+            files = union_all([self.spark.read.format("binaryFile").load(input_path(self.raw_root, n))
+                               .select("path", "modificationTime", "length") for n in CORE_INPUTS])
+            row = files.agg(F.count("*").alias("n"), F.sum(F.xxhash64("path", "modificationTime", "length")
+                                                           .cast("decimal(38,0)")).alias("h")).first()
+            self._inputs = f"{row.n}-{row.h}"
+        return self._inputs
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.raw_root, name)
@@ -98,6 +109,9 @@ class Context:
 def ingest_raw_orders(ctx: Context) -> DataFrame:
     """Store the six raw inputs as typed tables and count their rows."""
     require_inputs(ctx.spark, ctx.raw_root, CORE_INPUTS)
+    empty = [n for n in CORE_INPUTS if ctx.raw(n).isEmpty()]
+    if empty:
+        raise ValueError("raw inputs without rows: " + ", ".join(empty))
     stored = ctx.store.publish_many({BRONZE[n]: ctx.raw(n) for n in CORE_INPUTS}, require_rows=True)
     return union_all([count_rows(stored[BRONZE[n]], n) for n in CORE_INPUTS])
 
@@ -198,7 +212,7 @@ def train_basket_size_regression(ctx: Context) -> DataFrame:
 
 
 def run_slot_stream(ctx: Context, folder: str, schema: str, fmt: str, target: str,
-                    checkpoint: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                    checkpoint: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
     """Stream the files in ``folder`` into ``target``, one arrival batch per trigger.
 
     Returns the final result."""
@@ -369,14 +383,23 @@ STAGE_BY_NAME = {s.name: s for s in STAGES}
 
 
 def _fingerprint(ctx: Context, stage: str) -> str:
-    return f"{stage}:{code_fingerprint()}:{ctx.params.fingerprint()}"
+    return f"{stage}:{code_fingerprint()}:{ctx.params.fingerprint()}:{ctx.inputs_fingerprint()}"
 
 
-def run_stage(ctx: Context, name: str, force: bool = True) -> DataFrame:
+def _finished(ctx: Context, name: str) -> bool:
+    """Whether the latest run of ``name`` used this code, these parameters and inputs, and is
+    newer than the latest run of every stage it reads from."""
+    last = ctx.store.last_run(name)
+    if last is None or last[0] != _fingerprint(ctx, name):
+        return False
+    return all((need := ctx.store.last_run(n)) is not None and need[1] < last[1]
+               for n in STAGE_BY_NAME[name].needs)
+
+
+def run_stage(ctx: Context, name: str) -> DataFrame:
     """Run ``name`` after any unfinished stage it reads from, and return its report.
 
-    Finished prerequisites are skipped; ``force`` reruns ``name`` itself
-    even when it has finished before.
+    Finished prerequisites are skipped; ``name`` itself runs even when it has finished before.
     """
     for need in STAGE_BY_NAME[name].needs:
         ensure_stage(ctx, need)
@@ -386,10 +409,10 @@ def run_stage(ctx: Context, name: str, force: bool = True) -> DataFrame:
 
 
 def ensure_stage(ctx: Context, name: str) -> None:
-    """Run ``name`` (and what it reads) unless it finished with this code and these parameters."""
+    """Run ``name`` (and what it reads) unless it finished with this code and these parameters and inputs."""
     for need in STAGE_BY_NAME[name].needs:
         ensure_stage(ctx, need)
-    if not ctx.store.stage_done(name, _fingerprint(ctx, name)):
+    if not _finished(ctx, name):
         run_stage(ctx, name)
 
 

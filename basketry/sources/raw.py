@@ -54,18 +54,23 @@ def input_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Quotes inside quoted fields are doubled, white space and line breaks belong to the value, and
+# NULL has a mark of its own, so what is written reads back unchanged.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": r"\N", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
-    """Select the declared columns in order, each ``try_cast`` to its declared type."""
+    """Select the declared columns in order, each ``try_cast`` to its declared type.
+
+    A value that does not fit becomes NULL; a declared column that is absent is an error.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    present = set(df.columns)
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError("missing columns: " + ", ".join(missing))
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -82,9 +87,8 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) ->
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     return (spark.read.schema(schema)
-            .option("header", True)
             .option("mode", "PERMISSIVE")
-            .option("escape", '"')
+            .options(**CSV_OPTIONS)
             .csv(path))
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import threading
 import time
@@ -74,13 +75,14 @@ class TableStore:
         self.root = root.rstrip("/")
         self.register = register
         self._paths: dict[str, str] | None = None
-        self._done: set[tuple[str, str]] | None = None
+        self._runs: dict[str, tuple[str, str]] = {}
         self._lock = threading.Lock()
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, raw_root: str, area: str = "warehouse") -> "TableStore":
         """The store that holds tables derived from the raw inputs under ``raw_root``."""
-        tag = hashlib.sha1(os.path.abspath(raw_root).encode()).hexdigest()[:12]
+        where = raw_root.rstrip("/") if "://" in raw_root else os.path.abspath(raw_root)
+        tag = hashlib.sha1(where.encode()).hexdigest()[:12]
         return cls(spark, f"{shared_root(spark)}/basketry/{area}-{tag}")
 
     # -- manifest ---------------------------------------------------------------
@@ -167,7 +169,12 @@ class TableStore:
         return found
 
     def _register(self, name: str, path: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        if self.spark.catalog.tableExists(name):
+            detail = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").filter("col_name = 'Location'").first()
+            if detail is None or not re.search(r"/tables/[^/]+/\d{20}-[0-9a-f]{8}$", detail.data_type.rstrip("/")):
+                raise ValueError(f"the catalog has a table {name} that this store did not register; "
+                                 "make another schema current first")
+            self.spark.sql(f"DROP TABLE `{name}`")
         self.spark.catalog.createTable(name, path=path, source="parquet")
 
     def attach(self, names=None) -> None:
@@ -184,20 +191,18 @@ class TableStore:
         return f"{self.root}/scratch/{name}/{_new_version()}"
 
     # -- stages -------------------------------------------------------------------
-    def stage_done(self, stage: str, fingerprint: str) -> bool:
-        """Whether ``stage`` finished with this fingerprint; reads only that stage's records."""
-        if self._done is None:
-            self._done = set()
-        if (stage, fingerprint) in self._done:
-            return True
-        log = self._read_log(f"_stages/{stage}", _STAGE_SCHEMA)
-        if log is not None and not log.filter(F.col("fingerprint") == fingerprint).isEmpty():
-            self._done.add((stage, fingerprint))
-            return True
-        return False
+    def last_run(self, stage: str) -> tuple[str, str] | None:
+        """Fingerprint and version of the latest finished run of ``stage``, or None."""
+        if stage not in self._runs:
+            log = self._read_log(f"_stages/{stage}", _STAGE_SCHEMA)
+            row = None if log is None else log.agg(
+                F.max_by(F.struct("fingerprint", "version"), "version").alias("last")).first()
+            if row is None or row.last is None:
+                return None
+            self._runs[stage] = tuple(row.last)
+        return self._runs[stage]
 
     def mark_done(self, stage: str, fingerprint: str) -> None:
-        self._append_log(f"_stages/{stage}", (stage, fingerprint, _new_version()), _STAGE_SCHEMA)
-        if self._done is None:
-            self._done = set()
-        self._done.add((stage, fingerprint))
+        version = _new_version()
+        self._append_log(f"_stages/{stage}", (stage, fingerprint, version), _STAGE_SCHEMA)
+        self._runs[stage] = (fingerprint, version)

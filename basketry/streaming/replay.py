@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from basketry.functions.common import null_safe_full_join
+from basketry.sources.raw import CSV_OPTIONS
 
 SLOT_KEYS = ["order_dow", "order_hour_of_day"]
 FACT_ORDER_COLS = ["order_id", "user_id", "eval_set", "order_number", "order_dow",
@@ -56,34 +57,32 @@ def require_rows(df: DataFrame, what: str = "replay slice") -> DataFrame:
     return df
 
 
-# Rows per arrival file when a feed batch is landed as several files.
-ROWS_PER_FILE = 2_000_000
+def write_arrival_files(df: DataFrame, folder: str, batch_ids, columns,
+                        batch_col: str = "batch_id") -> None:
+    """Append each batch into ``folder`` as one headed CSV file, in the order of ``batch_ids``.
 
+    ``folder`` must be new, so it starts empty.  The commit order of the files is the arrival
+    order a file stream sees.
+    """
+    for b in batch_ids:
+        (df.filter(F.col(batch_col) == b).select(*columns).coalesce(1)
+         .write.mode("append").options(**CSV_OPTIONS).csv(folder))
 
-def files_per_batch(df: DataFrame, batch_col: str = "batch_id",
-                    rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Files per arrival batch so that the largest batch has about ``rows_per_file`` rows a file."""
-    largest = df.groupBy(batch_col).count().agg(F.max("count")).first()[0] or 0
-    return max(1, -(-largest // rows_per_file))
 
+def land_batches(df: DataFrame, staging: str, folder: str, drain: Callable[[], object],
+                 batch_col: str = "batch_id") -> None:
+    """Land the rows of ``df`` in ``folder`` batch by batch, calling ``drain`` after each.
 
-def write_arrival_files(df: DataFrame, folder: str, batch_ids, columns,
-                        batch_col: str = "batch_id", fmt: str = "csv", files: int = 1) -> None:
-    """Append each batch into ``folder`` as ``files`` files, in the order of ``batch_ids``.
-
-    ``folder`` must be new, so it starts empty.  Each batch is one commit,
-    so the commit order of the files is the arrival order a file stream
-    sees; reading ``files`` files per trigger then takes one batch at a
-    time.  Several files per batch keep a large batch from being written
-    by one task.
+    The feed is written once, partitioned by batch, and each batch is then copied from its own
+    partition in as many files as it has tasks.  A stream that takes all waiting files and is
+    drained before the next batch lands sees exactly one batch per trigger, whatever its size.
     """
-    for b in batch_ids:
-        rows = df.filter(F.col(batch_col) == b).select(*columns)
-        rows = rows.coalesce(1) if files == 1 else rows.repartition(files)
-        writer = rows.write.mode("append")
-        if fmt == "csv":
-            writer = writer.option("header", True).option("escape", '"')
-        writer.format(fmt).save(folder)
+    df.write.partitionBy(batch_col).parquet(staging)
+    staged = df.sparkSession.read.schema(df.schema).parquet(staging)
+    for row in df.select(batch_col).distinct().orderBy(batch_col).collect():
+        batch = staged.filter(F.col(batch_col).eqNullSafe(F.lit(row[0]))).select(*df.columns)
+        batch.write.mode("append").parquet(folder)
+        drain()
 
 
 def export_batches(slice_df: DataFrame, folder: str, batches: int) -> DataFrame:
@@ -98,11 +97,16 @@ def export_batches(slice_df: DataFrame, folder: str, batches: int) -> DataFrame:
 
 
 def read_order_stream(spark: SparkSession, folder: str, schema: StructType | str,
-                      files_per_trigger: int = 1, fmt: str = "csv") -> DataFrame:
-    """A file stream over ``folder`` with a fixed schema, ``files_per_trigger`` files at a time."""
-    reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger))
+                      files_per_trigger: int | None = 1, fmt: str = "csv") -> DataFrame:
+    """A file stream over ``folder`` with a fixed schema.
+
+    Takes ``files_per_trigger`` files at a time, or all that wait when it is None.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
+        reader = reader.options(**CSV_OPTIONS)
     return reader.format(fmt).load(folder)
 
 

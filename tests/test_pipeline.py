@@ -7,6 +7,7 @@ from basketry.operators import olap, quality
 from basketry.plans import stages
 from basketry.plans.layers import Layers
 from basketry.sources import raw
+from basketry.sources.raw import CORE_INPUTS, conform
 from basketry.sources.store import TableStore
 
 
@@ -70,17 +71,53 @@ def test_full_rebuild_resumes_after_a_stop(spark, data_dir, workdir, monkeypatch
                         stages.Stage(original.name, stop, original.needs))
     with pytest.raises(RuntimeError):
         stages.full_rebuild(ctx)
-    assert store.stage_done("replay_order_stream", stages._fingerprint(ctx, "replay_order_stream"))
+    assert stages._finished(ctx, "replay_order_stream")
     monkeypatch.setitem(stages.STAGE_BY_NAME, "optimize_fact_layout", original)
     ran = []
     real = stages.run_stage
 
-    def spy(c, name, force=True):
+    def spy(c, name):
         ran.append(name)
-        return real(c, name, force)
+        return real(c, name)
 
     monkeypatch.setattr(stages, "run_stage", spy)
     counts = {r.table_name: r.row_count for r in stages.full_rebuild(stages.Context(spark, root, store)).collect()}
     assert "ingest_raw_orders" not in ran and "optimize_fact_layout" in ran
     assert counts["report_optimize_summary"] == 2 and counts["report_cluster_k_scores"] == 3
     assert counts["report_classifier_feature_importance"] == 7
+
+
+def test_stages_are_reused_only_for_the_same_inputs_and_parameters(spark, edge_root, workdir):
+    root = str(workdir / "raw")
+    for name in CORE_INPUTS:
+        spark.read.parquet(f"{edge_root}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    store = TableStore(spark, str(workdir / "reuse"))
+    context = lambda **p: stages.Context(spark, root, store, stages.Params(**p))
+    stages.ensure_stage(context(), "build_silver_layer")
+    assert stages._finished(context(), "build_silver_layer")
+    stages.ensure_stage(context(seed=1), "ingest_raw_orders")
+    assert not stages._finished(context(), "ingest_raw_orders")
+    stages.run_stage(context(), "ingest_raw_orders")
+    assert stages._finished(context(), "ingest_raw_orders") and not stages._finished(context(), "build_silver_layer")
+    before = store.table("bronze_orders").count()
+    spark.read.parquet(f"{edge_root}/shop_orders.parquet").write.mode("append").parquet(f"{root}/shop_orders.parquet")
+    stages.ensure_stage(context(), "build_silver_layer")
+    assert store.table("bronze_orders").count() == 2 * before
+
+
+def test_a_foreign_catalog_table_is_not_replaced(spark, workdir):
+    store = TableStore(spark, str(workdir / "attach"))
+    store.publish("attach_probe", spark.range(3))
+    store.attach(["attach_probe"])
+    store.attach(["attach_probe"])
+    assert spark.table("attach_probe").count() == 3
+    spark.sql("DROP TABLE attach_probe")
+    spark.sql(f"CREATE TABLE attach_probe USING parquet LOCATION '{workdir}/own' AS SELECT 1 AS x")
+    with pytest.raises(ValueError, match="attach_probe"):
+        store.attach(["attach_probe"])
+    assert spark.table("attach_probe").count() == 1
+
+
+def test_a_missing_column_is_an_error(spark):
+    with pytest.raises(ValueError, match="user_id"):
+        conform(spark.range(1), "id bigint, user_id bigint")

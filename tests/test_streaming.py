@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.sources.raw import FEED_FILE_SCHEMA
+from basketry.sources.raw import FEED_FILE_SCHEMA, read_typed_csv
 from basketry.sources.store import TableStore
 from basketry.streaming import replay
 
@@ -77,20 +77,24 @@ def test_empty_slice_is_an_error(spark):
         replay.require_rows(replay.replay_slice(empty))
 
 
-def test_batches_of_several_files_stream_one_batch_per_trigger(spark, workdir):
-    orders = _orders(spark, 60).withColumn("batch_id", (F.col("order_id") % 3 + 1).cast("int"))
-    files = replay.files_per_batch(orders, rows_per_file=7)
-    assert files == 3
-    folder = str(workdir / "multi")
-    replay.write_arrival_files(orders, folder, [1, 2, 3], COLS, files=files)
-    store = TableStore(spark, str(workdir / "store-multi"), register=False)
-    epochs = []
+def test_uneven_batches_stream_one_per_trigger(spark, workdir):
+    orders = _orders(spark, 60).repartition(4).withColumn(
+        "batch_id", F.when(F.col("order_id") == 1, 2).when(F.col("order_id") == 2, 3).otherwise(1))
+    folder, checkpoint, totals = str(workdir / "feed"), str(workdir / "ckpt"), []
+
+    def drain():
+        stream = replay.read_order_stream(spark, folder, orders.schema, files_per_trigger=None, fmt="parquet")
+        replay.stream_slot_metrics(stream, lambda r, _: totals.append(r.agg(F.sum("stream_order_count")).first()[0]), checkpoint)
+
+    replay.land_batches(orders, str(workdir / "staged"), folder, drain)
+    assert totals == [orders.count() - 2, orders.count() - 1, orders.count()]
+    drain()
+    assert len(totals) == 3
 
-    def replace(result, epoch):
-        epochs.append(epoch)
-        store.publish("slots", result)
 
-    stream = replay.read_order_stream(spark, folder, FEED_FILE_SCHEMA, files_per_trigger=files)
-    replay.stream_slot_metrics(stream, replace, str(workdir / "ckpt-multi"))
-    assert len(epochs) == 3
-    assert _rows(store.table("slots")) == _rows(replay.slot_measures(orders, "stream"))
+def test_replay_files_keep_white_space_line_breaks_and_nulls(spark, workdir):
+    rows = [(1, "train\n"), (2, "\ta, \"b\" "), (3, None), (4, "x\r\ny")]
+    df = spark.createDataFrame([(i, s, 1) for i, s in rows], "order_id bigint, eval_set string, batch_id int")
+    replay.write_arrival_files(df, str(workdir / "csv"), [1], ["order_id", "eval_set"])
+    back = read_typed_csv(spark, str(workdir / "csv"), "order_id bigint, eval_set string")
+    assert sorted(tuple(r) for r in back.collect()) == rows
