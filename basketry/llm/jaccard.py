@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import ceil
+from math import ceil, exp
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,9 @@ from basketry.llm.graph import components
 WORDS = 5
 # Similar means 100 * intersection >= PERCENT * union.
 PERCENT = 80
-# Segments per possible difference; more than one, as some segments of a set are empty.
-SPARE = 1.6
+# Segments per possible difference. More of them tell unlike sets apart by more missing keys, at
+# the price of more keys.
+SPARE = 2.0
 _ODD = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -83,8 +84,9 @@ def allocation(band: int) -> tuple[int, int, bool]:
     top = int(_band_tops()[band])
     most = top * (100 - PERCENT) // PERCENT
     exact, loose = ceil(SPARE * (most + 1)), ceil((most + 1) / 2)
-    chance = lambda held: 1 + 40 * 0.2 ** held
-    if (top + loose) * chance(top / loose - 1) < exact * chance(top / exact):
+    chance = lambda agree: 1 + 40 * 0.2 ** agree  # of shingles that must agree for a match
+    filled = exact * (1 - exp(-top / exact))
+    if (top + loose) * chance(top / loose - 1) < exact * chance(top / exact * max(1, filled - most)):
         return most, loose, True
     return most, exact, False
 
@@ -130,7 +132,7 @@ def _describe(docs: DataFrame, key: str, text: str) -> DataFrame:
     """What one pass over the texts gives: per text its shingle count, and the keys of its set.
 
     Rows with a ``need`` are keys: (key, owner, need). The others are texts: the id of the shingle
-    set (owner), its size, the document's key (id) and a hash of the text (body).
+    set (owner) and, in ``about``, its size, the document's key and a hash of the text.
     """
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("body"), F.col(text).alias("text"))
 
@@ -151,17 +153,15 @@ def _describe(docs: DataFrame, key: str, text: str) -> DataFrame:
                         own, need = set_keys(shingles, band - lower)
                         keys.append(own), counts.append(len(own)), needs.append(need), owners.append(name | lower)
                 n, m = sum(counts), len(part)
+                about = pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), part["id"], part["body"]], names=["n_shingles", "id", "body"])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate([*keys, mix64(part["body"].to_numpy(zero_copy_only=False).view(np.uint64))]).view(np.int64)),
                     pa.concat_arrays([pa.array(np.repeat(np.array(owners, np.int64), counts)), pa.array(sets, pa.int64())]),
                     pa.concat_arrays([pa.array(np.repeat(np.array(needs, np.int32), counts)), pa.nulls(m, pa.int32())]),
-                    pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(sizes, pa.int64())]),
-                    pa.concat_arrays([pa.nulls(n, part["id"].type), part["id"]]),
-                    pa.concat_arrays([pa.nulls(n, pa.int64()), part["body"]])],
-                    names=["key", "owner", "need", "n_shingles", "id", "body"])
+                    pa.concat_arrays([pa.nulls(n, about.type), about])], names=["key", "owner", "need", "about"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key long, owner long, need int, n_shingles long, id {kind}, body long")
+    return rows.mapInArrow(run, f"key long, owner long, need int, about struct<n_shingles: long, id: {kind}, body: long>")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -219,7 +219,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     described = saved(_describe(docs, key, text).repartition("key")
                       .withColumn("x", F.min(name).over(per_key)).withColumn("y", F.max(name).over(per_key))
                       .filter("need IS NULL OR x <> y").drop("x", "y"), "described")
-    members = described.filter("need IS NULL").select("id", "body", "n_shingles", F.col("owner").alias("set"))
+    members = described.filter("need IS NULL").select("about.*", F.col("owner").alias("set"))
     shared = described.filter("need IS NOT NULL").select("key", "owner", "need", name.alias("set")).distinct()
     shared = saved(_promising(shared, "set"), "keys")
     bodies = members.join(shared.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("body").alias("body"))
