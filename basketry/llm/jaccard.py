@@ -8,8 +8,9 @@ fewer and larger segments are used, with a key for each way to leave out one shi
 estimate decides which.
 
 A pair has at most as many unequal segments as differences, so it must share many keys, not
-just one. Sets that share too few keys with others are dropped before any text is compared.
-What is left is compared exactly: first each set with one likely partner, then, between the
+just one. If each set keeps its smallest keys only, similar sets still share some of those. Sets
+that do not are dropped first, so most documents never hand on all their keys. Sets that share too
+few of all their keys are dropped next, before any text is compared. What is left is compared exactly: first each set with one likely partner, then, between the
 groups so found, every pair that shares enough keys.
 """
 
@@ -128,8 +129,25 @@ def set_keys(shingles: np.ndarray, band: int) -> tuple[np.ndarray, int]:
     return np.concatenate(keys), need
 
 
+def smallest_keys(keys: np.ndarray, need: int) -> tuple[np.ndarray, int]:
+    """The smallest of a set's keys, and how many of these it must share with a similar set.
+
+    Without its ``need - n`` largest keys a set still shares ``n`` of those it must share, and both
+    sets keep the smallest of the keys they have in common.
+    """
+    n = 1 + (need - 1) // 4
+    return (np.partition(keys, len(keys) - need + n - 1)[:len(keys) - need + n] if n < need else keys), n
+
+
+def _owned_keys(name: int, shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]:
+    """(owner, keys, need) of a set in its own band and in the band below, where larger partners look."""
+    band = band_of(len(shingles))
+    for lower in (0, 1) if band else (0,):
+        yield name | lower, *set_keys(shingles, band - lower)
+
+
 def _describe(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """What one pass over the texts gives: per text its shingle count, and the keys of its set.
+    """What one pass over the texts gives: per text its shingle count, and the smallest keys of its set.
 
     Rows with a ``need`` are keys: (key, owner, need). The others are texts: the id of the shingle
     set (owner) and, in ``about``, its size, the document's key and a hash of the text.
@@ -148,10 +166,9 @@ def _describe(docs: DataFrame, key: str, text: str) -> DataFrame:
                         continue
                     name = int(mix64(np.array([np.add.reduce(mix64(shingles))]) + np.uint64(len(shingles))).view(np.int64)[0]) & ~1
                     sets.append(name)
-                    band = band_of(len(shingles))
-                    for lower in (0, 1) if band else (0,):
-                        own, need = set_keys(shingles, band - lower)
-                        keys.append(own), counts.append(len(own)), needs.append(need), owners.append(name | lower)
+                    for owner, own, need in _owned_keys(name, shingles):
+                        own, need = smallest_keys(own, need)
+                        keys.append(own), counts.append(len(own)), needs.append(need), owners.append(owner)
                 n, m = sum(counts), len(part)
                 about = pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), part["id"], part["body"]], names=["n_shingles", "id", "body"])
                 yield pa.RecordBatch.from_arrays([
@@ -164,6 +181,24 @@ def _describe(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(run, f"key long, owner long, need int, about struct<n_shingles: long, id: {kind}, body: long>")
 
 
+def _all_keys(texts: DataFrame) -> DataFrame:
+    """All keys of the sets of ``texts`` (columns set, text): rows (key, owner, need)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                found = [row for name, text in zip(part["set"].to_pylist(), part["text"].to_pylist())
+                         for row in _owned_keys(name, shingle_set(text))]
+                if found:
+                    owners, keys, needs = zip(*found)
+                    counts = [len(own) for own in keys]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(np.array(owners, np.int64), counts)),
+                        pa.array(np.repeat(np.array(needs, np.int32), counts))], names=["key", "owner", "need"])
+
+    return texts.select("set", "text").mapInArrow(run, "key long, owner long, need int")
+
+
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar, checked on the texts (columns set, text)."""
     side = lambda c: texts.select(F.col("set").alias(c), F.col("text").alias(f"text_{c}"))
@@ -221,10 +256,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                       .filter("need IS NULL OR x <> y").drop("x", "y"), "described")
     members = described.filter("need IS NULL").select("about.*", F.col("owner").alias("set"))
     shared = described.filter("need IS NOT NULL").select("key", "owner", "need", name.alias("set")).distinct()
-    shared = saved(_promising(shared, "set"), "keys")
-    bodies = members.join(shared.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("body").alias("body"))
+    bodies = members.join(_promising(shared, "set").select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("body").alias("body"))
     texts = saved(docs.select(F.xxhash64(text).alias("body"), F.col(text).alias("text")).join(bodies, "body")
                   .groupBy("set").agg(F.first("text").alias("text")), "texts")
+    shared = saved(_promising(_all_keys(texts).withColumn("set", F.col("owner").bitwiseAND(F.lit(-2))), "set"), "keys")
 
     # The partner tried first is the most typical set of a key: the one whose keys are the most common.
     typical = (shared.withColumn("others", F.count("*").over(per_key)).withColumn("score", F.sum("others").over(Window.partitionBy("set")))

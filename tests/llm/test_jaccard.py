@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from basketry.llm.graph import components
-from basketry.llm.jaccard import allocation, band_of, drop_near_duplicates, near_duplicate_groups, set_keys
+from basketry.llm.jaccard import allocation, band_of, drop_near_duplicates, near_duplicate_groups, set_keys, smallest_keys
 
 
 def brute_sets(texts):
@@ -43,6 +43,8 @@ def test_similar_sets_always_share_enough_keys():
         (x, need_x), (y, need_y) = set_keys(a, low), set_keys(b, low)
         assert abs(band_of(len(a)) - band_of(len(b))) <= 1
         assert len(np.intersect1d(x, y)) >= max(need_x, need_y), (len(a), len(b), same, allocation(low))
+        (x, need_x), (y, need_y) = smallest_keys(x, need_x), smallest_keys(y, need_y)
+        assert len(np.intersect1d(x, y)) >= max(need_x, need_y)
 
 
 def test_groups_equal_brute_force(make_docs):
