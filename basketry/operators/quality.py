@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.common import union_all
-
 
 def _check_rows(one_row: DataFrame) -> DataFrame:
     cols = one_row.columns
@@ -50,32 +50,26 @@ def gold_checks(fact_items: DataFrame, fact_orders: DataFrame) -> DataFrame:
                               "fact_order_items_null_keys", "fact_order_items_bad_reordered"))
 
 
+def _row_count(spark: SparkSession, name: str) -> int | None:
+    """Rows of a catalog table, or None if it cannot be read."""
+    try:
+        return spark.table(name).count()
+    except (PySparkException, Py4JJavaError):
+        return None
+
+
 def report_table_audit(spark: SparkSession, required: Sequence[str]) -> DataFrame:
     """Per required table: present in the current catalog and schema, rows, and ``ok``.
 
-    All present tables are counted in one job; a table that exists but
-    cannot be read gets a NULL count.
+    Tables are counted one by one, so one that exists but cannot be read gets a
+    NULL count and leaves the others' counts alone.
     """
-    frames = []
+    rows = []
     for name in required:
         present = spark.catalog.tableExists(name)
-        count = None
-        if present:
-            try:
-                count = spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
-                count.schema
-            except Exception:
-                count = None
-        if count is not None:
-            frames.append(count.select(F.lit(name).alias("table_name"), F.lit(True).alias("present"),
-                                       F.col("row_count")))
-        else:
-            frames.append(spark.range(1).select(
-                F.lit(name).alias("table_name"), F.lit(present).alias("present"),
-                F.lit(None).cast("bigint").alias("row_count")))
-    audit = union_all(frames)
-    return audit.withColumn("ok", F.coalesce(F.col("present") & (F.col("row_count") > 0),
-                                             F.lit(False)))
+        count = _row_count(spark, name) if present else None
+        rows.append((name, present, count, bool(count)))
+    return spark.createDataFrame(rows, "table_name string, present boolean, row_count bigint, ok boolean")
 
 
 def rule_summary(rules: DataFrame) -> DataFrame:

@@ -63,9 +63,10 @@ def sample_order_lines(spark: SparkSession, root: str, modulus: int = 10,
 
 
 def sample_manifest(spark: SparkSession, root: str, modulus: int = 10, remainder: int = 0) -> DataFrame:
+    """Write and return the one record that describes a user sample."""
     orders = sample_users(spark, root, modulus, remainder)
     lines = sample_order_lines(spark, root, modulus, remainder)
-    return sampling.sample_manifest(orders, lines, modulus, remainder)
+    return _store(spark, root, "sample_manifest", sampling.sample_manifest(orders, lines, modulus, remainder))
 
 
 def sample_users_dataset(spark: SparkSession, root: str, modulus: int = 10,
@@ -288,7 +289,7 @@ def classifier_metrics(spark, root):
 
 def feature_importance(spark, root):
     return _after(spark, root, "train_power_user_classifier").table(
-        "report_classifier_feature_importance")
+        "report_classifier_feature_importance").orderBy(F.desc("importance"), "feature_name")
 
 
 def train_power_user_classifier(spark, root):
@@ -522,13 +523,13 @@ def metric_review(spark, root):
     ctx = _after(spark, root, "train_power_user_classifier", "train_basket_size_regression")
     return ctx.publish("report_metric_review", actions.metric_review(
         ctx.table("report_classifier_metrics"), ctx.table("report_regression_metrics"),
-        ctx.raw("glossary")))
+        ctx.raw("glossary"))).orderBy("analysis_lane", "metric_name")
 
 
 def importance_review(spark, root):
     ctx = _after(spark, root, "train_power_user_classifier")
     return ctx.publish("report_importance_review", actions.importance_review(
-        ctx.table("report_classifier_feature_importance"), ctx.raw("glossary")))
+        ctx.table("report_classifier_feature_importance"), ctx.raw("glossary"))).orderBy(F.desc("importance"), "feature_name")
 
 
 def daypart_opportunities(spark, root):
@@ -547,7 +548,7 @@ def review_predictive_results(spark, root):
 
 
 def review_prescriptive_actions(spark, root):
-    return _job(spark, root, "review_prescriptive_actions")
+    return _job(spark, root, "review_prescriptive_actions").orderBy(F.desc("users_in_cluster"), "cluster_id")
 
 
 # -- quality and release ----------------------------------------------------------------------

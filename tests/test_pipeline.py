@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import olap, quality
-from basketry.plans import stages
+from basketry.plans import queries, stages
 from basketry.plans.layers import Layers
 from basketry.sources import raw
 from basketry.sources.raw import CORE_INPUTS, conform
@@ -58,6 +58,23 @@ def test_report_table_audit_flags_missing_and_empty(spark, workdir):
     assert not got["audit_absent"].present and got["audit_absent"].row_count is None
 
 
+def test_report_table_audit_survives_an_unreadable_table(spark, workdir):
+    store = TableStore(spark, str(workdir / "damaged"), register=True)
+    store.publish("audit_damaged", spark.range(4))
+    for part in (workdir / "damaged").rglob("part-*.parquet"):
+        part.write_bytes(b"deliberately not Parquet, made up for this test")
+    store.publish("audit_readable", spark.range(3))
+    got = {r.table_name: r for r in quality.report_table_audit(spark, ["audit_damaged", "audit_readable"]).collect()}
+    assert got["audit_damaged"].present and got["audit_damaged"].row_count is None and not got["audit_damaged"].ok
+    assert got["audit_readable"].row_count == 3 and got["audit_readable"].ok
+
+
+def test_sample_manifest_is_stored_as_one_record(spark, edge_root):
+    shown = queries.sample_manifest(spark, edge_root).collect()
+    stored = TableStore.for_inputs(spark, edge_root, area="queries").table("sample_manifest").collect()
+    assert len(stored) == 1 and stored == shown
+
+
 def test_full_rebuild_resumes_after_a_stop(spark, data_dir, workdir, monkeypatch):
     root = str(data_dir / "sf0.001")
     store = TableStore(spark, str(workdir / "rebuild"))
