@@ -37,6 +37,21 @@ def daypart(hour: Column | str, bounds: Sequence[int] = DAYPART_BOUNDS) -> Colum
     return expr.otherwise(F.lit(DAYPART_NAMES[-1]))
 
 
+def utc_date(time: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
+def utc_hour(time: Column) -> Column:
+    """The UTC hour of a timestamp, 0 to 23."""
+    return F.pmod(F.floor(F.unix_seconds(time) / 3600), F.lit(24)).cast("int")
+
+
+def utc_weekday(time: Column) -> Column:
+    """The UTC weekday of a timestamp, 0 is Sunday."""
+    return (F.dayofweek(utc_date(time)) - 1).cast("int")
+
+
 def smallest_row_per_key(df: DataFrame, key: str | Sequence[str],
                          order_cols: Sequence[str]) -> DataFrame:
     """Keep one row per key: the smallest by ``order_cols`` (ascending, NULL first).

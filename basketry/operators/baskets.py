@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.common import top_k
+from basketry.functions.common import broadcast_if_small, top_k
 
 RULE_COLS = ["antecedent", "consequent", "antecedent_product_id", "consequent_product_id",
              "pair_order_count", "antecedent_order_count", "consequent_order_count",
@@ -108,6 +108,13 @@ def pair_counts(baskets: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
     return _mirror(_half_pair_counts(baskets, chunk))
 
 
+def _frequent_part(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The baskets reduced to the products of ``frequent``."""
+    kept = (baskets.select("order_id", F.explode("items").alias("product_id"))
+            .join(frequent.select("product_id"), "product_id", "left_semi"))
+    return kept.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("items"))
+
+
 def association_rules(baskets: DataFrame, min_support: float = 0.005,
                       min_confidence: float = 0.2, min_pair_count: int = 1,
                       chunk: int = PAIR_CHUNK) -> DataFrame:
@@ -122,13 +129,9 @@ def association_rules(baskets: DataFrame, min_support: float = 0.005,
     freq = item_frequencies(baskets)
     candidates = baskets
     if min_support > 0 or min_pair_count > 1:
-        keep = (freq.filter((F.col("item_order_count") / n_baskets >= F.lit(min_support))
-                            & (F.col("item_order_count") >= F.lit(min_pair_count)))
-                .select("product_id"))
-        kept_lines = (baskets.select("order_id", F.explode("items").alias("product_id"))
-                      .join(keep, "product_id", "left_semi"))
-        candidates = (kept_lines.groupBy("order_id")
-                      .agg(F.array_sort(F.collect_list("product_id")).alias("items")))
+        candidates = _frequent_part(baskets, freq.filter(
+            (F.col("item_order_count") / n_baskets >= F.lit(min_support))
+            & (F.col("item_order_count") >= F.lit(min_pair_count))))
     half = _half_pair_counts(candidates, chunk)
     if min_pair_count > 1:
         half = half.filter(F.col("n") >= F.lit(min_pair_count))
@@ -156,6 +159,42 @@ def association_rules(baskets: DataFrame, min_support: float = 0.005,
         F.lit(1).cast("int").alias("consequent_size"))
 
 
+def two_item_rules(baskets: DataFrame, min_support: float = 0.005,
+                   min_confidence: float = 0.2) -> DataFrame:
+    """Rules from two products to a third, with support, confidence and lift.
+
+    Thresholds are inclusive; lift is not filtered.  Three products are never together more often
+    than two of them, so products and then pairs below the support are dropped before triples
+    are formed.  A basket's triples are formed per first product, from the products it makes a
+    frequent pair with.
+    """
+    n_baskets = baskets.agg(F.count(F.lit(1)).cast("double")).scalar()
+    freq = item_frequencies(baskets)
+    enough = lambda count: F.col(count) / n_baskets >= F.lit(min_support)
+    candidates = _frequent_part(baskets, freq.filter(enough("item_order_count")))
+    pairs = _half_pair_counts(candidates).filter(enough("n"))
+    together = (candidates.select("order_id", "items", F.posexplode("items").alias("i", "a"))
+                .select("order_id", "a", F.explode(F.expr("slice(items, i + 2, size(items))")).alias("b"))
+                .join(broadcast_if_small(pairs.select("a", "b")), ["a", "b"], "left_semi"))
+    partners = together.groupBy("order_id", "a").agg(F.array_sort(F.collect_list("b")).alias("items"))
+    triples = (partners.select("a", "items", F.posexplode("items").alias("i", "b"))
+               .select("a", "b", F.explode(F.expr("slice(items, i + 2, size(items))")).alias("c"))
+               .groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("itemset_order_count"))
+               .filter(enough("itemset_order_count")))
+    # Each of the three products completes the other two.
+    splits = F.array(*[F.struct(F.col(x).alias("a"), F.col(y).alias("b"), F.col(z).alias("c"))
+                       for x, y, z in (("a", "b", "c"), ("a", "c", "b"), ("b", "c", "a"))])
+    rules = (triples.select(F.explode(splits).alias("s"), "itemset_order_count").select("s.*", "itemset_order_count")
+             .join(pairs.withColumnRenamed("n", "antecedent_order_count"), ["a", "b"])
+             .join(freq.select(F.col("product_id").alias("c"), F.col("item_order_count").alias("consequent_order_count")), "c"))
+    confidence = F.col("itemset_order_count") / F.col("antecedent_order_count")
+    return rules.filter(confidence >= F.lit(min_confidence)).select(
+        F.col("a").alias("antecedent_product_id_1"), F.col("b").alias("antecedent_product_id_2"),
+        F.col("c").alias("consequent_product_id"), "itemset_order_count", "antecedent_order_count",
+        "consequent_order_count", (F.col("itemset_order_count") / n_baskets).alias("support"),
+        confidence.alias("confidence"), (confidence / (F.col("consequent_order_count") / n_baskets)).alias("lift"))
+
+
 def rule_order():
     return [F.col("lift").desc(), F.col("confidence").desc(),
             F.col("antecedent_product_id").asc(), F.col("consequent_product_id").asc()]

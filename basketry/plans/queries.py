@@ -17,13 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import (actions, baskets, cleaning, layout, loyalty, models, olap, quality,
-                                reports, segments)
+from basketry.functions.common import count_rows, union_all
+from basketry.operators import (actions, baskets, cleaning, input_checks, layout, loyalty, models, olap,
+                                prior_features, quality, reports, retention, segments, timestamped)
 from basketry.plans import stages
 from basketry.plans.layers import Layers
-from basketry.sources import raw, sampling
+from basketry.sources import csv_inputs, raw, sampling
 from basketry.sources.store import TableStore
-from basketry.streaming import replay
+from basketry.streaming import merge, replay
 
 
 def _ctx(spark: SparkSession, root: str) -> stages.Context:
@@ -46,6 +47,36 @@ def _after(spark: SparkSession, root: str, *needed: str) -> stages.Context:
     return ctx
 
 
+# -- checks and imports -----------------------------------------------------------------------
+def report_data_quality(spark, root):
+    """Count rows that fail the input checks; the rows themselves go to ``quarantine``."""
+    inputs = {name: raw.read_raw(spark, root, name) for name in input_checks.CHECKS}
+    failing = _store(spark, root, "quarantine", input_checks.failing_rows(inputs))
+    return _store(spark, root, "report_data_quality", input_checks.report_data_quality(inputs, failing))
+
+
+def ingest_csv_inputs(spark, root):
+    """Store the six raw inputs from ``<root>/<name>.csv`` as typed tables."""
+    return csv_inputs.ingest_csv_inputs(spark, root, TableStore.for_inputs(spark, root, area="csv"))
+
+
+def import_timestamped_sales(spark, root):
+    """Derive numbered orders and reorder flags from purchase times alone.
+
+    Stores the orders and lines, and sets aside orders without a time and lines without a timed
+    order, counted in ``report_import``.
+    """
+    L = Layers(spark, root)
+    times, lines = L.raw("order_times"), L.order_lines.select("order_id", "product_id")
+    numbered = _store(spark, root, "import_order_numbers", timestamped.number_orders(L.clean_orders, times))
+    flagged = _store(spark, root, "import_order_lines", timestamped.flag_reordered(lines, numbered))
+    aside = {"orders_without_time": L.clean_orders.join(numbered, "order_id", "left_anti").select("order_id", "user_id"),
+             "lines_without_timed_order": lines.join(numbered, "order_id", "left_anti")}
+    counts = [count_rows(_store(spark, root, f"import_{name}", rows), name) for name, rows in aside.items()]
+    _store(spark, root, "report_import", union_all(counts))
+    return _store(spark, root, "import_orders", timestamped.measure_orders(numbered, flagged))
+
+
 # -- sources and sampling ---------------------------------------------------------------
 def audit_inputs(spark: SparkSession, root: str) -> DataFrame:
     return raw.audit_inputs(spark, root, raw.CORE_INPUTS)
@@ -372,6 +403,36 @@ def replay_order_stream(spark, root):
     return _job(spark, root, "replay_order_stream")
 
 
+def _merged_feed(spark: SparkSession, root: str, store: TableStore, feed: str, reduce) -> DataFrame:
+    """Land a feed file by file and merge each into a stored table of its own."""
+    folder, checkpoint = store.scratch(f"{feed}_files"), store.scratch(f"{feed}_checkpoint")
+    name = f"{feed}_merged_{checkpoint.rsplit('-', 1)[-1]}"
+    merged = lambda: merge.merge_stream(
+        replay.read_order_stream(spark, folder, raw.RAW_SCHEMAS[feed], files_per_trigger=None, fmt="parquet"),
+        store, name, reduce, checkpoint)
+    replay.land_batches(raw.read_raw(spark, root, feed), store.scratch(f"{feed}_batches"), folder, merged)
+    return store.table(name)
+
+
+def merge_order_feed(spark, root):
+    """The latest version of every order in the feed, updated file by file."""
+    store = TableStore.for_inputs(spark, root, area="feed")
+    return _merged_feed(spark, root, store, "order_feed", merge.latest_versions)
+
+
+def stream_department_demand(spark, root):
+    """Items and orders of the live feed per weekday, hour and department.
+
+    Lines whose order has not arrived are set aside in ``feed_lines_without_order``.
+    """
+    store = TableStore.for_inputs(spark, root, area="feed")
+    orders = _merged_feed(spark, root, store, "order_feed", merge.latest_versions)
+    lines = _merged_feed(spark, root, store, "order_feed_lines", merge.distinct_lines)
+    store.publish("feed_lines_without_order", lines.join(orders, "order_id", "left_anti"))
+    return store.publish("report_department_demand",
+                         merge.department_demand(lines, orders, Layers(spark, root).dim_product))
+
+
 # -- layout ---------------------------------------------------------------------------------
 def department_hour_distribution(spark, root):
     return layout.department_hour_distribution(Layers(spark, root).fact_order_items)
@@ -514,6 +575,29 @@ def department_affinity(spark, root):
     return loyalty.department_affinity(L.fact_order_items, L.dim_department)
 
 
+def user_churn_risk(spark, root):
+    L = Layers(spark, root)
+    return retention.user_churn_risk(L.clean_orders, L.raw("order_times"))
+
+
+def cohort_retention(spark, root):
+    L = Layers(spark, root)
+    return retention.cohort_retention(L.clean_orders, L.raw("order_times"))
+
+
+def prior_order_features(spark, root):
+    L = Layers(spark, root)
+    return _store(spark, root, "mart_prior_order_features",
+                  prior_features.prior_order_features(L.clean_orders, L.fact_orders))
+
+
+def mine_multi_item_rules(spark, root):
+    p = stages.Params()
+    found = _store(spark, root, "mart_rule_baskets", build_baskets(spark, root))
+    return _store(spark, root, "mart_two_item_rules",
+                  baskets.two_item_rules(baskets.require_baskets(found), p.min_support, p.min_confidence))
+
+
 # -- reviews and actions --------------------------------------------------------------------
 def feature_summary(spark, root):
     return actions.feature_summary(Layers(spark, root).user_feature_mart)

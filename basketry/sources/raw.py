@@ -30,6 +30,9 @@ RAW_SCHEMAS: dict[str, str] = {
     "departments": "department_id bigint, department string",
     "order_feed": (ORDER_COLUMNS + ", basket_size bigint, reordered_item_count bigint, "
                    "distinct_department_count bigint, batch_id int, received_at timestamp"),
+    "order_feed_lines": ("order_id bigint, line_number int, product_id bigint, batch_id int, "
+                         "received_at timestamp"),
+    "order_times": "order_id bigint, placed_at timestamp",
     "stage_timings": "query_name string, run_stage string, seconds double, measured_at timestamp",
     "glossary": "term string, lane string, meaning string, usage string",
 }
@@ -55,8 +58,9 @@ def input_path(root: str, name: str) -> str:
 
 
 # Quotes inside quoted fields are doubled, white space and line breaks belong to the value, and
-# NULL has a mark of its own, so what is written reads back unchanged.
-CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": r"\N", "emptyValue": "",
+# NULL has a mark of its own, so what is written reads back unchanged. An empty text is written as
+# a pair of quotes; a field with nothing in it reads as NULL.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": r"\N",
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -33,6 +34,9 @@ def _norm(v):
             return None
     except (TypeError, ValueError):
         pass
+    if isinstance(v, date):
+        time = pd.Timestamp(v)
+        return str(time.tz_convert(None) if time.tz else time)
     return _norm(v.item()) if hasattr(v, "item") else v
 
 
