@@ -8,9 +8,10 @@ first stage without a finished record for the same code and parameters.
 
 from __future__ import annotations
 
+import ast
 import hashlib
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, fields
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +65,24 @@ class Params:
     cluster_files: int = 16
     daypart_bounds: tuple = (6, 12, 17, 21)
     seed_product_name: str | None = None
-    extra: dict = field(default_factory=dict)
+
+    @classmethod
+    def parse(cls, settings: Sequence[str]) -> Params:
+        """Parameters from texts such as ``min_support=0.01`` or ``ks=(3, 4)``; others keep their default."""
+        values = {}
+        for setting in settings:
+            name, _, text = setting.partition("=")
+            if name not in (known := {f.name: f.default for f in fields(cls)}):
+                raise ValueError(f"unknown parameter {name}; known are {', '.join(known)}")
+            try:
+                value = text if known[name] is None else ast.literal_eval(text)
+            except (SyntaxError, ValueError):
+                value = text
+            value = float(value) if type(known[name]) is float and type(value) is int else value
+            if known[name] is not None and type(value) is not type(known[name]):
+                raise ValueError(f"{name} must be like {known[name]!r}, got {text!r}")
+            values[name] = value
+        return cls(**values)
 
     def fingerprint(self) -> str:
         return hashlib.sha1(repr(sorted(asdict(self).items())).encode()).hexdigest()[:12]
@@ -334,7 +352,9 @@ def review_prescriptive_actions(ctx: Context) -> DataFrame:
 
 
 def release_smoke_check(ctx: Context) -> DataFrame:
-    """Audit report tables, require rules, and store the validation gate verdicts."""
+    """Audit report tables, require rules and clean validations, and store the overall verdict.
+
+    Returns the validation gate; ``report_release_verdict`` says whether the release passes."""
     ctx.store.attach(REQUIRED_REPORT_TABLES)
     audit = ctx.publish("report_release_audit",
                         quality.report_table_audit(ctx.spark, REQUIRED_REPORT_TABLES))
@@ -342,10 +362,12 @@ def release_smoke_check(ctx: Context) -> DataFrame:
                         quality.rule_summary(ctx.table("mart_association_rules")))
     gate = ctx.publish("report_release_gate", quality.validation_gate(
         ctx.table("report_stream_validation"), ctx.table("report_olap_validation")))
-    verdict = (audit.agg(F.bool_and("ok").alias("v")).first().v
-               and (rules.first().rule_count or 0) > 0
-               and gate.agg(F.bool_and("passed").alias("v")).first().v)
-    ctx.release_passed = bool(verdict)
+    ready = bool(audit.agg(F.bool_and("ok").alias("v")).first().v)
+    ruled = (rules.first().rule_count or 0) > 0
+    clean = bool(gate.agg(F.bool_and("passed").alias("v")).first().v)
+    ctx.publish("report_release_verdict", ctx.spark.createDataFrame(
+        [(ready, ruled, clean, ready and ruled and clean)],
+        "reports_ready boolean, rules_found boolean, validations_clean boolean, passed boolean"))
     return gate
 
 
@@ -424,8 +446,6 @@ def full_rebuild(ctx: Context) -> DataFrame:
     """
     for stage in STAGES:
         ensure_stage(ctx, stage.name)
-    if not hasattr(ctx, "release_passed"):
-        run_stage(ctx, "release_smoke_check")
-    if not ctx.release_passed:
-        raise ReleaseCheckFailed("release smoke check failed; see report_release_gate")
+    if not ctx.table("report_release_verdict").first().passed:
+        raise ReleaseCheckFailed("release smoke check failed; see report_release_verdict")
     return core_table_counts(ctx)

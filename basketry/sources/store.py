@@ -174,6 +174,8 @@ class TableStore:
             if detail is None or not re.search(r"/tables/[^/]+/\d{20}-[0-9a-f]{8}$", detail.data_type.rstrip("/")):
                 raise ValueError(f"the catalog has a table {name} that this store did not register; "
                                  "make another schema current first")
+            if detail.data_type.rstrip("/").endswith(path.rsplit("/", 1)[-1]):
+                return  # this version, with any statistics collected for it
             self.spark.sql(f"DROP TABLE `{name}`")
         self.spark.catalog.createTable(name, path=path, source="parquet")
 

@@ -102,6 +102,7 @@ def test_full_rebuild_resumes_after_a_stop(spark, data_dir, workdir, monkeypatch
     assert "ingest_raw_orders" not in ran and "optimize_fact_layout" in ran
     assert counts["report_optimize_summary"] == 2 and counts["report_cluster_k_scores"] == 3
     assert counts["report_classifier_feature_importance"] == 7
+    assert store.table("report_release_verdict").first().passed
 
 
 def test_stages_are_reused_only_for_the_same_inputs_and_parameters(spark, edge_root, workdir):
