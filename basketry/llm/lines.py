@@ -1,10 +1,9 @@
 """Line dedup: delete runs of lines that already stand earlier in the corpus.
 
-Winnowing picks fingerprints. Of every ``window`` lines in a row, the smallest line hash is the
-fingerprint, so two texts that share such a run share a fingerprint at the same place in it.
-Only fingerprints seen at two places or more go on. Their matches are extended both ways through
-the windows around them, and each window is compared with its first occurrence. No pairs of
-occurrences are formed, so a line in a million documents costs a million rows.
+A run counts when it has ``window`` lines or ``words`` words, so a long passage written as a
+single line counts too. Every shortest run of that kind is hashed, and each is compared with its
+first occurrence. Longer runs are covered by the short ones inside them. No pairs of occurrences
+are formed, so a line in a million documents costs a million rows.
 """
 
 from __future__ import annotations
@@ -15,35 +14,35 @@ from pyspark.sql import functions as F
 from basketry.llm.common import WORD, let
 
 WINDOW = 3
+WORDS = 50
 
 
-def _windows(text: Column, window: int) -> Column:
-    """Windows of ``window`` lines with words: their fingerprint, hash and first and last line."""
+def _windows(text: Column, window: int, words: int) -> Column:
+    """Runs of ``window`` lines with words, and shorter ones of ``words`` words: their hash, first and last line."""
     lines = F.transform(F.split(text, "\n"), lambda x, i: F.struct(
-        F.xxhash64(F.btrim(x)).alias("h"), i.alias("i"), x.rlike(WORD).alias("full")))
+        F.xxhash64(F.btrim(x)).alias("h"), i.alias("i"), F.regexp_count(x, F.lit(WORD)).alias("n")))
 
-    def cut(full: Column) -> Column:
-        hashes = lambda s: [F.element_at(full, s + k)["h"] for k in range(window)]
-        return F.transform(F.sequence(F.lit(1), F.size(full) - window + 1), lambda s: F.struct(
-            F.least(*hashes(s)).alias("fingerprint"), F.xxhash64(*hashes(s)).alias("run"),
-            F.element_at(full, s)["i"].alias("first"), F.element_at(full, s + window - 1)["i"].alias("last")))
+    def cut(full: Column, start: Column, size: int) -> Column:
+        own = [F.get(full, start + k) for k in range(size)]
+        enough = F.lit(True) if size == window else sum((x["n"] for x in own[1:]), own[0]["n"]) >= words
+        return F.when(own[-1].isNotNull() & enough, F.struct(
+            F.xxhash64(*[x["h"] for x in own]).alias("run"), own[0]["i"].alias("first"), own[-1]["i"].alias("last")))
 
-    return let(F.filter(lines, lambda x: x["full"]), lambda full: F.when(F.size(full) >= window, cut(full)))
+    return let(F.filter(lines, lambda x: x["n"] > 0), lambda full: F.filter(F.flatten(F.transform(
+        full, lambda _, s: F.array(*[cut(full, s, size) for size in range(1, window + 1)]))), lambda w: w.isNotNull()))
 
 
-def repeated_line_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+def repeated_line_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW, words: int = WORDS) -> DataFrame:
     """Lines to delete per document: rows (key, lines), line numbers from 0.
 
-    A line is listed when it lies in a run of ``window`` or more lines that stands earlier, in
-    order of key and line. Blank lines do not break or make a run. Rows with the same key count
-    as one document. Texts that are NULL or shorter than a window repeat nothing.
+    A line is listed when it lies in a run that stands earlier, in order of key and line, and has
+    ``window`` or more lines or ``words`` or more words. Blank lines do not break or make a run.
+    Rows with the same key count as one document. NULL texts repeat nothing.
     """
-    found = (docs.select(F.col(key).alias("key"), F.explode(_windows(F.col(text), window)).alias("w"))
+    found = (docs.select(F.col(key).alias("key"), F.explode(_windows(F.col(text), window, words)).alias("w"))
              .select("key", "w.*"))
-    fingerprints = (found.groupBy("fingerprint")
-                    .agg(F.count("*").alias("n"), F.min("run").alias("a"), F.max("run").alias("b"))
-                    .filter("n > 1").select("fingerprint"))
-    matches = found.join(fingerprints, "fingerprint", "left_semi")
+    repeated = found.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").select("run")
+    matches = found.join(repeated, "run", "left_semi")
     place = F.struct("key", "first")
     earliest = (matches.groupBy("run").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
                 .filter("origin < latest").select("run", "origin"))
@@ -53,13 +52,13 @@ def repeated_line_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return later.groupBy("key").agg(runs.alias("lines"))
 
 
-def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW, words: int = WORDS) -> DataFrame:
     """``docs`` with repeated runs of lines deleted from ``text``.
 
     A document that consists of nothing but such runs is dropped; its lines are all kept
     elsewhere. All other rows stay, NULL and empty texts included, with all their columns.
     """
-    runs = repeated_line_runs(docs, key, text, window).withColumnRenamed("key", "id")
+    runs = repeated_line_runs(docs, key, text, window, words).withColumnRenamed("key", "id")
     rows = docs.select(F.struct("*").alias("doc"), F.col(key).alias("k"))
     body = F.col("doc")[text]
 

@@ -3,15 +3,17 @@ import random
 from basketry.llm.lines import drop_repeated_lines, repeated_line_runs
 
 
-def brute(texts, window=3):
-    """Lines inside runs of ``window`` lines with words that stand earlier."""
+def brute(texts, window=3, words=50):
+    """Lines inside runs of ``window`` lines with words, or of ``words`` words, that stand earlier."""
     seen, out = {}, {}
     for i, text in enumerate(texts):
         full = [(k, x.strip(" ")) for k, x in enumerate((text or "").split("\n")) if x.strip(" \t\n\r\x0b\x0c")]
-        for s in range(len(full) - window + 1):
-            run = tuple(x for _, x in full[s:s + window])
+        for s, size in ((s, size) for s in range(len(full)) for size in range(1, len(full) - s + 1)):
+            run = tuple(x for _, x in full[s:s + size])
+            if size < window and sum(len(x.split()) for x in run) < words:
+                continue
             if run in seen:
-                out.setdefault(i, set()).update(range(full[s][0], full[s + window - 1][0] + 1))
+                out.setdefault(i, set()).update(range(full[s][0], full[s + size - 1][0] + 1))
             seen.setdefault(run, (i, s))
     return {i: sorted(x) for i, x in out.items()}
 
@@ -24,6 +26,21 @@ def test_runs_equal_brute_force(make_docs):
     assert found == brute(texts)
 
 
+def test_runs_of_many_words_equal_brute_force(make_docs):
+    rng = random.Random(4)
+    lines = ["a", "b", "c d", "e f", "g h i", "j k l m n", "", " "]
+    texts = ["\n".join(rng.choice(lines) for _ in range(rng.randrange(9))) for _ in range(80)]
+    found = {r.key: r.lines for r in repeated_line_runs(make_docs(texts), words=5).collect()}
+    assert found == brute(texts, words=5)
+
+
+def test_one_long_line_between_different_lines(make_docs):
+    long, half = " ".join(f"word{i}" for i in range(60)), " ".join(f"half{i}" for i in range(30))
+    texts = [f"one\n{long}\ntwo", f"three\n{long}\nfour", long, f"five\n{half}\n{half}x\nsix", f"{half}\n{half}x\nseven", f"eight\n{half}"]
+    left = {r.doc_id: r.text for r in drop_repeated_lines(make_docs(texts)).collect()}
+    assert left == {0: texts[0], 1: "three\nfour", 3: texts[3], 4: "seven", 5: texts[5]}
+
+
 def test_text_keeps_what_is_new(make_docs):
     texts = ["one\ntwo\nthree\nfour", "new\none\ntwo\nthree\nend", "one\ntwo\nthree", "one\ntwo", None, ""]
     docs = make_docs(texts)
