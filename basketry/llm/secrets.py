@@ -21,7 +21,8 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# "=" only ends a key, as padding, so in NAME=KEY the key stands by itself.
+CANDIDATE = r"[A-Za-z0-9+/_-]{20,}=*"
 LEAST_VALUE = 6
 # A key must carry this many bits if random, or chance alone could write it.
 LEAST_BITS = 96
