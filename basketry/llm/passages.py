@@ -3,7 +3,8 @@
 Every string of ``LENGTH`` bytes is dealt to the smallest hash of the short grams inside it, its
 anchor. Equal strings have equal anchors, and neighbouring strings mostly share one, so a text
 is a row of runs, one per anchor. Runs whose anchor occurs once in the corpus are done. Only the
-text of the others is gathered, by anchor, where their strings are compared.
+text of the others is gathered, by anchor, where their strings are compared. An anchor with very
+many strings is split into parts, and strings that occur once in a part are matched across parts.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from basketry.llm.common import mix64, saved
 
 LENGTH = 400
 GRAM = 50
+# Strings compared at once, about; anchors with more are split.
+STRINGS = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _LETTERS = mix64(np.arange(1, 257, dtype=np.uint64))
 
@@ -73,34 +76,55 @@ def _find_runs(docs: DataFrame) -> DataFrame:
 
 
 def _repeated(fragments: DataFrame) -> DataFrame:
-    """Byte ranges (body, start, end) of repeated strings; ``fragments`` come sorted by anchor."""
-    def flush(group: list) -> tuple[list, list, list]:
+    """Byte ranges (body, start, end) of repeated strings; ``fragments`` come sorted by anchor.
+
+    An odd anchor marks a part of a split one. Its rows also give each different string's hash and
+    count; the range of a string that is single in its part holds only if other parts have it too.
+    """
+    def flush(anchor: int, group: list) -> pa.RecordBatch:
         hashes = [_string_hashes(np.frombuffer(data, np.uint8), LENGTH) for _, _, _, data in group]
         copies = np.repeat([c for _, _, c, _ in group], [len(h) for h in hashes])
         values, inverse = np.unique(np.concatenate(hashes), return_inverse=True)
-        twice = (np.bincount(inverse, weights=copies, minlength=len(values)) > 1)[inverse]
+        counts = np.bincount(inverse, weights=copies, minlength=len(values))
+        twice = (counts > 1)[inverse]
         out, at = ([], [], []), 0
         for (body, first, _, _), own in zip(group, hashes):
             edge = np.flatnonzero(np.diff(np.concatenate(([0], twice[at:at + len(own)].astype(np.int8), [0]))))
             at += len(own)
             out[0].extend([body] * (len(edge) // 2)), out[1].extend((edge[::2] + first).tolist())
             out[2].extend((edge[1::2] + first + LENGTH - 1).tolist())
-        return out
+        columns = [*(pa.array(x, pa.int64()) for x in out), *[pa.nulls(len(out[0]), pa.int64())] * 2]
+        if anchor % 2:
+            places, sizes = np.zeros(len(values), np.int64), [len(h) for h in hashes]
+            places[inverse[::-1]] = np.arange(len(inverse))[::-1]
+            order = np.argsort(places)
+            places = places[order]
+            bodies = np.repeat([g[0] for g in group], sizes)[places]
+            starts = np.concatenate([g[1] + np.arange(n) for g, n in zip(group, sizes)])[places]
+            shared = counts[order] > 1
+            more = (pa.array(bodies, pa.int64(), mask=shared), pa.array(starts, pa.int64(), mask=shared), pa.array(starts + LENGTH, pa.int64(), mask=shared),
+                    pa.array(values[order].view(np.int64)), pa.array(counts[order].astype(np.int64)))
+            columns = [pa.concat_arrays(x) for x in zip(columns, more)]
+        return pa.RecordBatch.from_arrays(columns, names=["body", "start", "end", "string", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, current = [], None
-        make = lambda g: pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in flush(g)], names=["body", "start", "end"])
         for batch in batches:
             for anchor, *row in zip(*(batch[c].to_pylist() for c in ("anchor", "body", "first", "copies", "data"))):
                 if anchor != current and group:
-                    yield make(group)
+                    yield flush(current, group)
                     group = []
                 current = anchor
                 group.append(row)
         if group:
-            yield make(group)
+            yield flush(current, group)
 
-    return fragments.mapInArrow(run, "body long, start long, end long")
+    found = saved(fragments.mapInArrow(run, "body long, start long, end long, string long, n long"), "ranges")
+    place = F.struct("body", "start", "end")
+    across = (found.filter("string IS NOT NULL").groupBy("string")
+              .agg(F.sum("n").alias("n"), F.collect_list(F.when(F.col("body").isNotNull(), place)).alias("places"))
+              .filter("n > 1").select(F.explode("places").alias("p")).select("p.*"))
+    return found.filter("string IS NULL").select("body", "start", "end").unionByName(across)
 
 
 def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -115,8 +139,11 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     runs = saved(_find_runs(rows), "runs")
     # Rows of equal texts give equal runs; one of each is kept, with the number of texts.
     runs = runs.groupBy("anchor", "body", "first", "last").agg(F.max("times").alias("times"), F.count("*").alias("copies"))
-    repeated = runs.groupBy("anchor").agg(F.sum(F.col("copies") * F.col("times")).alias("n")).filter("n > 1").select("anchor")
-    wanted = runs.join(repeated, "anchor", "left_semi").groupBy("body", "copies").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
+    repeated = (runs.groupBy("anchor").agg(F.sum(F.col("copies") * F.col("times")).alias("n"), F.sum(F.expr("last - first + 1")).alias("strings"))
+                .filter("n > 1").select("anchor", F.ceil(F.col("strings") / STRINGS).alias("parts")))
+    part = F.pmod(F.xxhash64("body", "first"), F.col("parts"))
+    group = F.when(F.col("parts") > 1, F.xxhash64("anchor", part).bitwiseOR(F.lit(1))).otherwise(F.col("anchor").bitwiseAND(F.lit(-2)))
+    wanted = runs.join(repeated, "anchor").groupBy("body", "copies").agg(F.collect_list(F.struct(group.alias("anchor"), "first", "last")).alias("runs"))
     cut = lambda r: F.substring(F.col("data"), (r["first"] + 1).cast("int"), (r["last"] - r["first"] + LENGTH).cast("int"))
     fragments = (rows.select("body", "data").join(wanted, "body").dropDuplicates(["body"])
                  .select("body", "copies", F.explode(F.transform("runs", lambda r: F.struct(r["anchor"].alias("anchor"), r["first"].alias("first"), cut(r).alias("data")))).alias("r"))

@@ -1,6 +1,9 @@
 import random
 from collections import Counter
 
+import pytest
+
+from basketry.llm import passages
 from basketry.llm.passages import LENGTH, drop_repeated_passages
 
 
@@ -15,7 +18,9 @@ def brute(texts):
         yield bytes(b for b, g in zip(body, gone) if not g), sum(gone), len(bytes(gone).replace(b"\0", b" ").split())
 
 
-def test_removed_bytes_equal_brute_force(make_docs):
+@pytest.mark.parametrize("strings", [passages.STRINGS, 500])
+def test_removed_bytes_equal_brute_force(make_docs, monkeypatch, strings):
+    monkeypatch.setattr(passages, "STRINGS", strings)
     rng = random.Random(11)
     word = lambda n: "".join(rng.choice("abcdé \n") for _ in range(n))
     shared = [word(n) for n in (330, 399, 400, 401, 900)]
@@ -28,5 +33,23 @@ def test_removed_bytes_equal_brute_force(make_docs):
         assert (bytes(r.kept), r.n_removed, r.n_spans, r.n_bytes) == (kept, removed, spans, len((texts[i] or "").encode())), i
 
 
+def test_a_common_passage_is_compared_in_parts(make_docs, monkeypatch):
+    monkeypatch.setattr(passages, "STRINGS", 2000)
+    sizes, compare = [], passages._repeated
+
+    def watched(fragments):
+        sizes.extend(r["count"] for r in fragments.groupBy("anchor").count().collect())
+        return compare(fragments)
+
+    monkeypatch.setattr(passages, "_repeated", watched)
+    rng = random.Random(5)
+    word = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared = word(600)
+    texts = [word(100) + shared + word(100) for _ in range(300)]
+    rows = {r.doc_id: r for r in drop_repeated_passages(make_docs(texts)).collect()}
+    assert [bytes(rows[i].kept) for i in range(300)] == [kept for kept, _, _ in brute(texts)]
+    assert max(sizes) < 150
+
+
 def test_empty_table(make_docs):
     assert drop_repeated_passages(make_docs([])).count() == 0
