@@ -15,6 +15,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,7 +78,7 @@ def _unit(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
 
 def _links(batch: pa.Table, similarity: float) -> pa.Table:
     """Links of one block: per vector looked up its number, and one representative of its group here."""
-    stored, asked = (batch.filter(pa.compute.equal(batch["asked"], side)) for side in (False, True))
+    stored, asked = (batch.filter(pc.equal(batch["asked"], side)) for side in (False, True))
     if not stored.num_rows or not asked.num_rows:
         return pa.table({c: pa.array([], pa.int64()) for c in ("row", "id", "n", "least")})
     (rows_s, ids_s), (rows_a, ids_a) = ((t["row"].to_numpy(), t["id"].to_numpy()) for t in (stored, asked))
@@ -102,33 +103,38 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
     Returns a row per row of ``vectors``: key (whole number), n_links, component_id (least key
     reachable over links) and kept (whether it is the row's own). Vectors that are NULL, zero or
     hold NULL or non-finite numbers, and rows with a NULL key or label, are linked with nothing. Repeated rows are
-    vectors of their own. A cell with many vectors is compared in blocks.
+    vectors of their own. Vectors of different lengths are never linked; each length has its own
+    codebooks and cells. A cell with many vectors is compared in blocks.
     """
     value = F.transform(vector, lambda x: x.cast("double"))
     norm = F.sqrt(F.aggregate(value, F.lit(0.0), lambda a, x: a + x * x))
     rows = saved(vectors.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("id"), F.col(label).alias("label"),
                                 norm.alias("norm"), F.col(vector).alias("vector")), "vectors")
     usable = rows.filter("id IS NOT NULL AND label IS NOT NULL AND norm > 0 AND norm < double('infinity')")
-    size = F.size("vector")
-    total, widest = usable.agg(F.count("*"), F.max(size)).first()
-    picked = usable.filter((size == (widest or 0)) & (F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1e6 * SAMPLE / max(total, 1))).select("vector", "norm").collect()
-    sample = np.array([np.array(r.vector) / r.norm for r in picked], np.float64).reshape(len(picked), widest or 0)
-    half, codes = (widest or 0) // 2, min(256, max(2, ceil((total / PER_CELL) ** 0.5)))
-    books = fit_codebook(sample[:, :half], codes), fit_codebook(sample[:, half:], codes)
+    totals = {r["size"]: r["count"] for r in usable.groupBy(F.size("vector").alias("size")).count().collect()}
+    picked = usable.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1e6 * SAMPLE / max(sum(totals.values()), 1)).select("vector", "norm").collect()
+    samples = {size: [] for size in totals}
+    for r in picked:
+        samples[len(r.vector)].append(np.array(r.vector) / r.norm)
+    # Per length: both codebooks and the number of its first cell.
+    books, cells_before = {}, 0
+    for size, sample in samples.items():
+        points, codes = np.array(sample, np.float64).reshape(len(sample), size), min(256, max(2, ceil((totals[size] / PER_CELL) ** 0.5)))
+        books[size] = fit_codebook(points[:, :size // 2], codes), fit_codebook(points[:, size // 2:], codes), cells_before
+        cells_before += len(books[size][0]) * len(books[size][1])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            points = _unit(batch["vector"], len(batch))
-            (i, first), (j, second) = _reach(points[:, :half], books[0]), _reach(points[:, half:], books[1])
-            cells = [visit_cells(a, b, 2 - 2 * similarity + 1e-9) for a, b in zip(first, second)]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("row", "id", "label", "vector")), pa.array(i * len(books[1]) + j),
+        for batch, size in ((b.filter(pc.equal(sizes, n)), n.as_py()) for b in batches
+                            for sizes in [pc.list_value_length(b["vector"])] for n in sizes.unique()):
+            points, (left, right, before) = _unit(batch["vector"], len(batch)), books[size]
+            (i, first), (j, second) = _reach(points[:, :size // 2], left), _reach(points[:, size // 2:], right)
+            cells = [[before + c for c in visit_cells(a, b, 2 - 2 * similarity + 1e-9)] for a, b in zip(first, second)]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("row", "id", "label", "vector")), pa.array(before + i * len(right) + j),
                                               pa.array(cells, pa.list_(pa.int64()))], names=["row", "id", "label", "vector", "own", "near"])
 
     kind = rows.schema["label"].dataType.simpleString()
     floats = rows.schema["vector"].dataType.simpleString()
-    placed = usable.filter(size == (widest or 0)).select("row", "id", "label", "vector").mapInArrow(place, f"row long, id long, label {kind}, vector {floats}, own long, near array<long>")
+    placed = usable.select("row", "id", "label", "vector").mapInArrow(place, f"row long, id long, label {kind}, vector {floats}, own long, near array<long>")
     own = F.array(F.struct(F.col("own").alias("cell"), F.lit(False).alias("asked")))
     near = F.transform("near", lambda c: F.struct(c.alias("cell"), F.lit(True).alias("asked")))
     sides = placed.select("row", "id", "label", "vector", F.explode(F.concat(own, near)).alias("s")).select("row", "id", "label", "vector", "s.*")

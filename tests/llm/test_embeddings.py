@@ -29,5 +29,14 @@ def test_links_and_groups_equal_brute_force(spark, monkeypatch, block):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+def test_each_length_is_compared_by_itself(spark):
+    rng = np.random.default_rng(5)
+    short, long = rng.normal(size=4).tolist(), rng.normal(size=7).tolist()
+    rows = [(0, short, 1), (1, short, 1), (2, long, 1), (3, [2.0], 1), (4, [3.0], 1), (5, [-1.0], 1), (6, long + [0.0], 1), (7, long, 1)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [
+        (0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6), (7, 1, 2)]
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
