@@ -7,12 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import embeddings, jaccard, lines, mixing, packing, passages, quality, secrets, tokens, toxicity
+from basketry.llm import alignment, archives, embeddings, jaccard, lines, mixing, packing, passages, quality, secrets, tokens, toxicity
 from basketry.llm.common import saved, table
 
 
-def _tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +80,18 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return embeddings.near_duplicate_vectors(table(spark, root, "embeddings"))
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every web page written to WARC archives and read back: size and digest of its payload, and whether it is a copy."""
+    records = archives.read_records(archives.write_archives(table(spark, root, "pages")))
+    return records.select("page_id", F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
+                          F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in the corpus."""
+    linked = alignment.align_tokens(table(spark, root, "documents"), _tokenizer(), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = alignment.score_links(linked.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "pairs"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

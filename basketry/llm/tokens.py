@@ -27,11 +27,13 @@ class ByteEncoder:
     """Encodes texts with the vocabulary of a byte-level BPE file of the ``tokenizers`` library.
 
     Gives the ids that library gives; the merges run in ``tiktoken``, which takes a fifth of
-    the time. ``widths`` holds each id's length in bytes.
+    the time. It cannot split a text with about a million white-space characters in a row, so the library
+    itself encodes those. ``words`` holds each id's bytes, ``widths`` their number.
     """
 
     def __init__(self, path: str):
         import tiktoken
+        self._path = path
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         letters = _byte_letters()
@@ -39,12 +41,26 @@ class ByteEncoder:
         ranks = {bytes(letters[c] for c in word): i for word, i in spec["model"]["vocab"].items()
                  if word not in special}
         self._bpe = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.widths = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
+        self.words = [b""] * (max([*ranks.values(), *special.values()]) + 1)
         for word, i in [*ranks.items(), *((w.encode(), i) for w, i in special.items())]:
-            self.widths[i] = len(word)
-
-    def encode(self, text: str) -> np.ndarray:
-        return self._bpe.encode_to_numpy(text, allowed_special="all").astype(np.uint32)
+            self.words[i] = word
+        self.widths = np.array([len(w) for w in self.words], np.int64)
+
+    def encode(self, text: str, special: bool = True) -> np.ndarray:
+        """Ids of a text. Special tokens written out in it become their ids, or plain text if not ``special``."""
+        allowed = "all" if special else set()
+        try:
+            ids = self._bpe.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
+        except ValueError:
+            ids = np.array(self._whole(special).encode(text, add_special_tokens=False).ids)
+        return ids.astype(np.uint32)
+
+    @lru_cache(maxsize=2)
+    def _whole(self, special: bool):
+        from tokenizers import Tokenizer
+        found = Tokenizer.from_file(self._path)
+        found.encode_special_tokens = not special
+        return found
 
 
 @lru_cache(maxsize=2)
