@@ -7,6 +7,7 @@ the order being predicted.  Feature lists are parameters.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Sequence
 
@@ -189,6 +190,11 @@ def predict_basket_size(train: DataFrame, test: DataFrame,
     return scored, model
 
 
+def with_version(scored: DataFrame, model: str) -> DataFrame:
+    """``scored`` with ``model_version``, a hash of the fitted model's description: equal models, equal versions."""
+    return scored.withColumn("model_version", F.lit(hashlib.sha1(model.encode()).hexdigest()[:12]))
+
+
 def regression_metrics(scored: DataFrame, train: DataFrame) -> DataFrame:
     """RMSE and R-squared on the test rows, and the RMSE of predicting the training mean."""
     test_mean = scored.agg(F.avg(F.col("basket_size").cast("double"))).scalar()

@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.functions.common import smallest_row_per_key
+
+# What is known of an order when it is placed, and its user's habits up to then.
+OWN = ["order_number", "order_dow", "order_hour_of_day", "days_since_prior_order"]
+HABITS = ["prior_orders", "prior_avg_basket_size", "prior_avg_days_since_prior_order", "prior_avg_reordered_item_rate",
+          "prior_avg_distinct_department_count", "prior_avg_order_hour_of_day", "prior_active_days"]
+
 
 def prior_order_features(orders: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """Each order with its user's habits over the orders with a smaller number.
@@ -27,3 +34,12 @@ def prior_order_features(orders: DataFrame, fact_orders: DataFrame) -> DataFrame
         mean(F.col("distinct_department_count"), "distinct_department_count"),
         mean(F.col("order_hour_of_day"), "order_hour_of_day"),
         F.size(F.collect_set("order_dow").over(earlier)).cast("bigint").alias("prior_active_days"))
+
+
+def order_of_user(features: DataFrame, order_number: int = 4) -> DataFrame:
+    """One row per user: their order with this number, the smallest order id where there are several.
+
+    A number that every user reaches describes all of them after equally many orders.
+    """
+    return smallest_row_per_key(features.filter(F.col("order_number") == order_number), "user_id",
+                                ["order_id", *OWN, "basket_size", *HABITS])

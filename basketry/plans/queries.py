@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.common import count_rows, union_all
-from basketry.operators import (actions, baskets, cleaning, input_checks, layout, loyalty, models, olap,
+from basketry.operators import (actions, baskets, cleaning, input_checks, layout, loyalty, models, next_basket, olap,
                                 prior_features, quality, reports, retention, segments, timestamped)
 from basketry.plans import stages
 from basketry.plans.layers import Layers
@@ -598,6 +598,58 @@ def mine_multi_item_rules(spark, root):
                   baskets.two_item_rules(baskets.require_baskets(found), p.min_support, p.min_confidence))
 
 
+# -- predictions without leaks --------------------------------------------------------------
+def predict_next_basket(spark, root):
+    """For every open order, the products its user bought before, ranked by the chance of buying them again.
+
+    Learns from orders whose lines are known. Stores the histories, the predictions and, in
+    ``report_next_basket_metrics``, how they fare on users kept out of the fit.
+    """
+    L = Layers(spark, root)
+    orders = _store(spark, root, "next_basket_orders", L.clean_orders)
+    known, open_ = (next_basket.orders_of_split(orders, split).select("order_id") for split in ("train", "test"))
+    lines = L.fact_order_items.select("order_id", "product_id", "add_to_cart_order")
+    # What an open order holds is what is asked, so no history may use it.
+    lines = _store(spark, root, "next_basket_lines", lines.join(open_, "order_id", "left_anti"))
+    labelled = _store(spark, root, "next_basket_labelled", next_basket.label_purchases(
+        next_basket.purchase_histories(known, orders, lines), lines))
+    learned, kept_out = next_basket.split_users(labelled)
+    model = next_basket.fit_purchases(learned)
+    _store(spark, root, "report_next_basket_metrics", next_basket.purchase_metrics(next_basket.score_purchases(kept_out, model)))
+    scored = next_basket.score_purchases(next_basket.purchase_histories(open_, orders, lines), model)
+    return _store(spark, root, "mart_next_basket", next_basket.rank_products(scored))
+
+
+def train_prior_only_models(spark, root):
+    """The power-user and basket-size models on features that were known before each order.
+
+    Stores what both models saw and predicted, each row with the version of its model, and their metrics.
+    """
+    p, L = stages.Params(), Layers(spark, root)
+    mart = _store(spark, root, "mart_user_features", L.user_feature_mart)
+    features = prior_order_features(spark, root)
+    scores = {}
+
+    labelled = models.label_power_users(mart, q=p.power_quantile)
+    users = prior_features.order_of_user(features).join(labelled, "user_id")
+    split = models.train_test_split(users, "user_id", p.train_share, p.seed)
+    train, test = (split.filter(F.col("split") == side) for side in ("train", "test"))
+    scored, tree = models.classify_power_users(train, test, prior_features.HABITS, max_depth=p.tree_depth, seed=p.seed)
+    scored = test.select("user_id", *prior_features.HABITS).join(scored, "user_id")
+    scores["power_user"] = _store(spark, root, "mart_prior_only_power_users", models.with_version(scored, tree.toDebugString))
+
+    columns = [*prior_features.OWN, *prior_features.HABITS]
+    split = models.train_test_split(features.filter(F.col("basket_size").isNotNull()), "order_id", p.train_share, p.seed)
+    train, test = (split.filter(F.col("split") == side) for side in ("train", "test"))
+    scored, line = models.predict_basket_size(train, test, columns, p.reg_param, p.reg_max_iter)
+    scored = test.select("order_id", *columns).join(scored, "order_id")
+    version = f"{line.intercept} {line.coefficients.toArray().tolist()}"
+    scores["basket_size"] = _store(spark, root, "mart_prior_only_basket_sizes", models.with_version(scored, version))
+
+    return _store(spark, root, "report_prior_only_metrics", models.classifier_metrics(scores["power_user"], labelled)
+                  .unionByName(models.regression_metrics(scores["basket_size"], train)))
+
+
 # -- reviews and actions --------------------------------------------------------------------
 def feature_summary(spark, root):
     return actions.feature_summary(Layers(spark, root).user_feature_mart)
