@@ -11,7 +11,7 @@ A pair has at most as many unequal segments as differences, so it must share man
 just one. If each set keeps its smallest keys only, similar sets still share some of those. Sets
 that do not are dropped first, so most documents never hand on all their keys. Sets that share too
 few of all their keys are dropped next, before any text is compared. What is left is compared exactly: first each set with one likely partner, then, between the
-groups so found, every pair that shares enough keys.
+groups so found, every pair that may still be similar by what that comparison told.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ PERCENT = 80
 # Segments per possible difference. More of them tell unlike sets apart by more missing keys, at
 # the price of more keys.
 SPARE = 2.0
+# Sets whose keys a task hands on once only, however many copies it reads.
+SEEN = 200_000
 _ODD = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -155,6 +157,7 @@ def _describe(docs: DataFrame, key: str, text: str) -> DataFrame:
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("body"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
@@ -166,6 +169,10 @@ def _describe(docs: DataFrame, key: str, text: str) -> DataFrame:
                         continue
                     name = int(mix64(np.array([np.add.reduce(mix64(shingles))]) + np.uint64(len(shingles))).view(np.int64)[0]) & ~1
                     sets.append(name)
+                    if name in seen:
+                        continue
+                    if len(seen) < SEEN:
+                        seen.add(name)
                     for owner, own, need in _owned_keys(name, shingles):
                         own, need = smallest_keys(own, need)
                         keys.append(own), counts.append(len(own)), needs.append(need), owners.append(owner)
@@ -199,21 +206,32 @@ def _all_keys(texts: DataFrame) -> DataFrame:
     return texts.select("set", "text").mapInArrow(run, "key long, owner long, need int")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar, checked on the texts (columns set, text)."""
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set ids with their sizes, the size of their intersection (both) and the shingles of a only.
+
+    ``texts`` has columns set and text.
+    """
     side = lambda c: texts.select(F.col("set").alias(c), F.col("text").alias(f"text_{c}"))
     rows = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
+            sizes, alone = [], []
             for a, b in zip(batch["text_a"], batch["text_b"]):
                 x, y = shingle_set(a.as_py()), shingle_set(b.as_py())
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                only = np.setdiff1d(x, y, assume_unique=True)
+                sizes.append((len(x), len(y), len(x) - len(only)))
+                alone.append(only.view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch["a"], batch["b"], *(pa.array([r[k] for r in sizes], pa.int64()) for k in range(3)), pa.array(alone, pa.list_(pa.int64()))],
+                names=["a", "b", "size_a", "size_b", "both", "only_a"])
+
+    return rows.mapInArrow(run, "a long, b long, size_a long, size_b long, both long, only_a array<long>")
 
-    return rows.mapInArrow(run, "a long, b long")
+
+def _similar(compared: DataFrame) -> DataFrame:
+    """The links among compared pairs."""
+    return compared.filter(100 * F.col("both") >= PERCENT * (F.col("size_a") + F.col("size_b") - F.col("both"))).select("a", "b")
 
 
 def _promising(rows: DataFrame, group: str) -> DataFrame:
@@ -223,8 +241,41 @@ def _promising(rows: DataFrame, group: str) -> DataFrame:
             .withColumn("n", F.count("*").over(owner)).filter("n >= need").drop("x", "y", "n"))
 
 
-def _pairs_between_groups(rows: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets in different components that share as many keys as similar sets must.
+def _pairs_around_centers(compared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in different components that may be similar, of sets compared with the same partner.
+
+    That partner is their center. Of what two sets share, the part inside the center is at most the smaller of
+    what each shares with it; the rest are shingles that neither shares with it. So two sets either
+    have such shingles in common, or one is small enough for the part inside to suffice. A document that nearly
+    matches a large group therefore meets few of its members.
+    """
+    label = lambda key, name: groups.select(F.col("set").alias(key), F.col("component").alias(name))
+    rows = (compared.select(F.col("a").alias("set"), F.col("b").alias("center"), F.col("size_a").alias("size"), F.col("both").alias("inside"), "only_a")
+            .join(label("set", "component"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+            .join(label("center", "home"), "center", "left").withColumn("home", F.coalesce("home", "center")))
+    enough = lambda shared: (100 + PERCENT) * shared >= PERCENT * (F.col("size_a") + F.col("size_b"))
+    side = lambda rows, s: rows.select("center", *[F.col(c).alias(f"{c}_{s}") for c in rows.columns if c in ("set", "size", "inside", "component", "reach")],
+                                       *[c for c in rows.columns if c == "shingle"])
+
+    shingle = Window.partitionBy("center", "shingle")
+    outside = (rows.withColumn("shingle", F.explode("only_a")).withColumn("x", F.min("component").over(shingle))
+               .withColumn("y", F.max("component").over(shingle)).filter("x <> y"))
+    met = (side(outside, "a").join(side(outside, "b"), ["center", "shingle"]).filter("set_a < set_b AND component_a <> component_b")
+           .groupBy("set_a", "set_b").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("size_a", "size_b", "inside_a", "inside_b")])
+           .filter(enough(F.least("inside_a", "inside_b") + F.col("n"))))
+
+    # ``reach`` is the size up to which a partner may be similar by what lies inside the center alone.
+    rows = rows.withColumn("reach", F.floor((100 + PERCENT) * F.col("inside") / PERCENT) - F.col("size"))
+    strangers = rows.filter("component <> home")
+    most = strangers.groupBy("center").agg(F.max("reach").alias("most"))
+    small = rows.join(most, "center").filter("size <= most")
+    contained = (side(strangers, "a").join(side(small, "b"), "center")
+                 .filter("component_a <> component_b AND size_b <= reach_a AND size_a <= reach_b"))
+    return met.select("set_a", "set_b").union(contained.select(F.least("set_a", "set_b"), F.greatest("set_a", "set_b"))).toDF("a", "b").distinct()
+
+
+def _pairs_between_centers(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in different components, and with different centers, that share as many keys as similar sets must.
 
     Sets that share ``need`` keys also share one of those left after each drops its ``need - 1`` most
     frequent keys, so pairs are formed on the rare keys only, then counted on all.
@@ -233,8 +284,9 @@ def _pairs_between_groups(rows: DataFrame) -> DataFrame:
     own = Window.partitionBy("owner")
     rare = (rows.join(counts, "key").withColumn("place", F.row_number().over(own.orderBy("frequency", "key")))
             .withColumn("held", F.count("*").over(own)).filter("place <= held - need + 1"))
-    side = lambda o, s, c: rare.select("key", F.col("owner").alias(o), F.col("set").alias(s), F.col("component").alias(c))
-    met = side("o", "a", "c").join(side("p", "b", "d"), "key").filter("a < b AND c <> d").select("a", "b", "o", "p").distinct()
+    side = lambda o, s, c, m: rare.select("key", F.col("owner").alias(o), F.col("set").alias(s), F.col("component").alias(c), F.col("center").alias(m))
+    met = (side("o", "a", "c", "x").join(side("p", "b", "d", "y"), "key").filter("a < b AND c <> d AND x <> y AND a <> y AND b <> x")
+           .select("a", "b", "o", "p").distinct())
     keys = rows.groupBy("owner").agg(F.collect_list("key").alias("keys"), F.max("need").alias("need"))
     full = lambda o, k, n: keys.select(F.col("owner").alias(o), F.col("keys").alias(k), F.col("need").alias(n))
     return (met.join(full("o", "x", "n"), "o").join(full("p", "y", "m"), "p")
@@ -266,11 +318,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                .withColumn("b", F.max(F.struct("score", "set")).over(per_key)["set"]))
     likely = (typical.filter("set <> b").groupBy("set", "b").count()
               .groupBy("set").agg(F.max_by("b", F.struct("count", "b")).alias("b")).withColumnRenamed("set", "a"))
-    links = saved(_similar(likely, texts), "links")
+    compared = saved(_compared(likely, texts), "compared")
+    links = _similar(compared)
     groups = components(links).withColumnRenamed("node", "set")
-    labelled = shared.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    left = saved(_pairs_between_groups(saved(_promising(labelled, "component"), "keys")), "pairs")
-    groups = components(links.union(_similar(left, texts))).withColumnRenamed("node", "set")
+    labelled = (shared.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
+                .join(compared.select(F.col("a").alias("set"), F.col("b").alias("center")), "set", "left").withColumn("center", F.coalesce("center", "set")))
+    between = _pairs_between_centers(saved(_promising(_promising(labelled, "component"), "center"), "keys"))
+    left = saved(between.union(_pairs_around_centers(compared, groups)), "pairs")
+    groups = components(links.union(_similar(_compared(left, texts)))).withColumnRenamed("node", "set")
 
     of_set = members.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
     first = of_set.filter("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("first"))

@@ -139,3 +139,27 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", te
                    capacity: int = CAPACITY) -> DataFrame:
     """Tokenize, cut and pack whole documents; a row per piece with its ids and its place."""
     return pack_pieces(saved(cut_pieces(docs, tokenizer_path, key, text, capacity), "pieces"), capacity)
+
+
+def pack_in_blocks(pieces: DataFrame, block: str = "block", capacity: int = CAPACITY) -> DataFrame:
+    """Pack the pieces of each block by themselves, so that sequences follow the order of the blocks.
+
+    Adds ``offset`` and ``sequence_id``, the block's number times 2^20 plus one per sequence; ``block`` must hold
+    whole numbers below 2^43, and at most 2^20 pieces each. A block is packed in one task, and wastes less than one
+    sequence more than the whole table would.
+    """
+    kept = [c for c in pieces.columns if c != block]
+
+    def place(group: pa.Table) -> pa.Table:
+        length = group["length"].to_numpy()
+        order = np.argsort(length, kind="stable")
+        plan = np.array(sorted(plan_sequences(Counter(length.tolist()), capacity)), np.int64)
+        rank = np.arange(len(order)) - np.searchsorted(length[order], length[order])
+        at = plan[np.searchsorted(plan[:, 0] << 21 | plan[:, 1], length[order] << 21 | rank, side="right") - 1]
+        sequence, offset = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        sequence[order] = (group[block][0].as_py() << 20) + at[:, 2] + rank - at[:, 1]
+        offset[order] = at[:, 3]
+        return group.select(kept).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+
+    schema = T.StructType([*(pieces.schema[c] for c in kept), T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    return pieces.groupBy(block).applyInArrow(place, schema)

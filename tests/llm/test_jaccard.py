@@ -67,6 +67,24 @@ def test_groups_equal_brute_force(make_docs):
     assert [rows[i].component_id for i in range(len(texts))] == brute_groups(sets)
 
 
+@pytest.mark.parametrize("words", [30, 90])
+def test_texts_near_a_large_group_join_it_only_by_a_similar_member(make_docs, words):
+    rng = random.Random(words)
+    base, variant = [f"b{i}" for i in range(words)], ["v1", "v2", "v3"]
+    texts = []
+    for edits in [1] * 60 + [2] * 25 + [3] * 25 + [5] * 10:
+        copy = list(base)
+        for at in rng.sample(range(words), min(edits, words // 20 + edits // 2)):
+            copy[at] = rng.choice(variant)
+        cut = rng.choice([0, 0, 0, words // 9, words // 6])
+        texts.append(" ".join(copy[:len(copy) - cut]))
+    sets = brute_sets(texts)
+    groups = brute_groups(sets)
+    assert 1 < len(set(groups)) < len(texts)
+    rows = {r.doc_id: r.component_id for r in near_duplicate_groups(make_docs(texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == groups
+
+
 def test_one_document_of_each_group_stays(make_docs):
     text = " ".join(f"t{i}" for i in range(60))
     docs = make_docs([text, text + " more", "other words stand in this text", None, None, text])
