@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,9 @@ RULE_COLS = ["antecedent", "consequent", "antecedent_product_id", "consequent_pr
 # no single task generates the quadratic pair set of a very large basket.
 PAIR_CHUNK = 512
 
+# Lowest support at which the frequent products are few by definition: 10,000 times the mean basket size.
+BROADCAST_SUPPORT = 1e-4
+
 
 class NoBasketsError(ValueError):
     """No order holds enough distinct products to mine."""
@@ -108,10 +112,16 @@ def pair_counts(baskets: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
     return _mirror(_half_pair_counts(baskets, chunk))
 
 
-def _frequent_part(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The baskets reduced to the products of ``frequent``."""
-    kept = (baskets.select("order_id", F.explode("items").alias("product_id"))
-            .join(frequent.select("product_id"), "product_id", "left_semi"))
+def _frequent_part(baskets: DataFrame, frequent: DataFrame, min_support: float) -> DataFrame:
+    """The baskets reduced to the products of ``frequent``, those that reach ``min_support``.
+
+    At most mean basket size / ``min_support`` products do, whatever the number of baskets. From ``BROADCAST_SUPPORT``
+    on they are therefore broadcast, and the lines stay where they are instead of meeting on their product.
+    """
+    products = frequent.select("product_id")
+    if min_support >= BROADCAST_SUPPORT:
+        products = F.broadcast(products)
+    kept = baskets.select("order_id", F.explode("items").alias("product_id")).join(products, "product_id", "left_semi")
     return kept.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("items"))
 
 
@@ -131,7 +141,7 @@ def association_rules(baskets: DataFrame, min_support: float = 0.005,
     if min_support > 0 or min_pair_count > 1:
         candidates = _frequent_part(baskets, freq.filter(
             (F.col("item_order_count") / n_baskets >= F.lit(min_support))
-            & (F.col("item_order_count") >= F.lit(min_pair_count))))
+            & (F.col("item_order_count") >= F.lit(min_pair_count))), min_support)
     half = _half_pair_counts(candidates, chunk)
     if min_pair_count > 1:
         half = half.filter(F.col("n") >= F.lit(min_pair_count))
@@ -171,7 +181,7 @@ def two_item_rules(baskets: DataFrame, min_support: float = 0.005,
     n_baskets = baskets.agg(F.count(F.lit(1)).cast("double")).scalar()
     freq = item_frequencies(baskets)
     enough = lambda count: F.col(count) / n_baskets >= F.lit(min_support)
-    candidates = _frequent_part(baskets, freq.filter(enough("item_order_count")))
+    candidates = _frequent_part(baskets, freq.filter(enough("item_order_count")), min_support)
     pairs = _half_pair_counts(candidates).filter(enough("n"))
     together = (candidates.select("order_id", "items", F.posexplode("items").alias("i", "a"))
                 .select("order_id", "a", F.explode(F.expr("slice(items, i + 2, size(items))")).alias("b"))
@@ -195,6 +205,28 @@ def two_item_rules(baskets: DataFrame, min_support: float = 0.005,
         confidence.alias("confidence"), (confidence / (F.col("consequent_order_count") / n_baskets)).alias("lift"))
 
 
+def frequent_itemsets(baskets: DataFrame, min_support: float = 0.005) -> DataFrame:
+    """Sets of two or more products that ``min_support`` of all baskets hold, and that no product can join for free.
+
+    A set is left out when another product is in all of its baskets: the larger set says the same. Adding
+    one product at a time is enough to find that out, since counts only fall on the way to a larger set.
+    """
+    n_baskets = baskets.count()
+    # The miner rounds its threshold up from a product of doubles, so it gets a hair less and the support is checked here.
+    mined = FPGrowth(itemsCol="items", minSupport=min_support * (1 - 1e-9)).fit(baskets.select("items")).freqItemsets
+    sets = (mined.select(F.array_sort("items").alias("items"), F.col("freq").alias("order_count"))
+            .filter(F.col("order_count") / F.lit(n_baskets) >= min_support))
+    larger = (sets.filter(F.size("items") > 2).select("order_count", F.explode(F.transform("items", lambda x: F.array_remove("items", x))).alias("items"))
+              .groupBy("items").agg(F.max("order_count").alias("with_another")))
+    single = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), (F.col("order_count") / n_baskets).alias("share"))
+    found = sets.filter(F.size("items") > 1).join(larger, "items", "left").filter("with_another IS NULL OR with_another < order_count")
+    support = F.col("order_count") / n_baskets
+    return (found.withColumn("item", F.explode("items")).join(F.broadcast(single), "item")
+            .groupBy("items", "order_count").agg(F.product("share").alias("chance"))
+            .select("items", F.size("items").cast("int").alias("item_count"), "order_count", support.alias("support"),
+                    (support / F.col("chance")).alias("lift")))
+
+
 def rule_order():
     return [F.col("lift").desc(), F.col("confidence").desc(),
             F.col("antecedent_product_id").asc(), F.col("consequent_product_id").asc()]
@@ -268,11 +300,11 @@ def recommend_for_all_users(rules: DataFrame, fact_items: DataFrame, products: D
     """Up to k recommendations per user, seeded with the user's latest basket.
 
     Each user's ranking is a window over that user's matched consequents, so
-    work spreads over users; the rule side is small and is joined to every
-    seed line, which the planner broadcasts when it fits.
+    work spreads over users. ``rules`` should be stored, as their size is checked before they are
+    broadcast to the seed lines.
     """
     seeds = latest_baskets(fact_items)
-    rule_side = rules.select("antecedent_product_id", "consequent_product_id", "confidence", "lift")
+    rule_side = broadcast_if_small(rules.select("antecedent_product_id", "consequent_product_id", "confidence", "lift"))
     matched = (seeds.join(rule_side, seeds.product_id == rule_side.antecedent_product_id, "inner")
                .select("user_id", "consequent_product_id", "confidence", "lift"))
     own = seeds.select("user_id", F.col("product_id").alias("consequent_product_id"))

@@ -73,3 +73,22 @@ def report_data_quality(inputs: Mapping[str, DataFrame], failing: DataFrame) ->
         for name, checks in CHECKS.items()])
     failed = failing.groupBy("table_name", "check_name").agg(F.count(F.lit(1)).alias("failed_rows"))
     return checked.join(failed, ["table_name", "check_name"], "left").na.fill(0, ["failed_rows"])
+
+
+def profile_columns(inputs: Mapping[str, DataFrame]) -> DataFrame:
+    """Per input and column: rows, NULLs, different values and how many rows hold the commonest one.
+
+    Values are compared as they are stored. All columns of an input are counted in one pass, combined
+    before the shuffle, so a value that most rows share is a few rows by then. An input without rows has its columns, too.
+    """
+    def profile(name: str, rows: DataFrame) -> DataFrame:
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in rows.columns]))
+        counts = rows.select(cells.alias("cell")).select("cell.*").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        held = F.when(F.col("value").isNotNull(), F.col("n"))
+        found = counts.groupBy("column_name").agg(
+            F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+            F.count("value").alias("distinct_count"), F.max(held).alias("top_value_count"))
+        columns = rows.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, rows.columns))).alias("column_name"))
+        return columns.join(found, "column_name", "left").na.fill(0).select(F.lit(name).alias("table_name"), *found.columns)
+
+    return union_all([profile(name, rows) for name, rows in inputs.items()])

@@ -14,17 +14,19 @@ they depend on a fit that must be done once and shared.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.common import count_rows, union_all
 from basketry.operators import (actions, baskets, cleaning, input_checks, layout, loyalty, models, next_basket, olap,
-                                prior_features, quality, reports, retention, segments, timestamped)
+                                prior_features, quality, reports, retention, rhythm, segments, timestamped)
 from basketry.plans import stages
 from basketry.plans.layers import Layers
 from basketry.sources import csv_inputs, raw, sampling
-from basketry.sources.store import TableStore
-from basketry.streaming import merge, replay
+from basketry.sources.store import TableStore, code_fingerprint
+from basketry.streaming import merge, replay, tracking
 
 
 def _ctx(spark: SparkSession, root: str) -> stages.Context:
@@ -55,6 +57,12 @@ def report_data_quality(spark, root):
     return _store(spark, root, "report_data_quality", input_checks.report_data_quality(inputs, failing))
 
 
+def profile_inputs(spark, root):
+    """Gaps, different values and the weight of the commonest one, for every column of the raw inputs."""
+    return _store(spark, root, "report_input_profile", input_checks.profile_columns(
+        {name: raw.read_raw(spark, root, name) for name in raw.CORE_INPUTS}))
+
+
 def ingest_csv_inputs(spark, root):
     """Store the six raw inputs from ``<root>/<name>.csv`` as typed tables."""
     return csv_inputs.ingest_csv_inputs(spark, root, TableStore.for_inputs(spark, root, area="csv"))
@@ -213,13 +221,14 @@ def validate_cube(spark, root):
 
 # -- baskets ------------------------------------------------------------------------------
 def _baskets(spark, root) -> DataFrame:
-    return baskets.build_baskets(Layers(spark, root).fact_order_items)
+    """The baskets, stored, since every way to mine them reads them several times."""
+    return _store(spark, root, "mart_baskets", baskets.build_baskets(Layers(spark, root).fact_order_items))
 
 
 def _rules(spark, root) -> DataFrame:
     p = stages.Params()
-    return baskets.association_rules(_baskets(spark, root), p.min_support, p.min_confidence,
-                                     p.min_pair_count)
+    return _store(spark, root, "mart_association_rules", baskets.association_rules(
+        _baskets(spark, root), p.min_support, p.min_confidence, p.min_pair_count))
 
 
 def build_baskets(spark, root):
@@ -366,8 +375,8 @@ def export_replay_batches(spark, root):
 def _streamed_feed(ctx: stages.Context) -> DataFrame:
     """Land the order feed batch by batch and stream each into the slot measures."""
     folder, checkpoint = ctx.store.scratch("order_feed_files"), ctx.store.scratch("order_feed_checkpoint")
-    replay.land_batches(ctx.raw("order_feed"), ctx.store.scratch("order_feed_batches"), folder, lambda: stages.run_slot_stream(
-        ctx, folder, raw.RAW_SCHEMAS["order_feed"], "parquet", "stream_feed_slot_metrics", checkpoint, files_per_trigger=None))
+    replay.land_batches({folder: ctx.raw("order_feed")}, ctx.store.scratch("order_feed_batches"), lambda: stages.run_slot_stream(
+        ctx, f"{folder}/*", raw.RAW_SCHEMAS["order_feed"], "parquet", "stream_feed_slot_metrics", checkpoint, files_per_trigger=None))
     return ctx.table("stream_feed_slot_metrics")
 
 
@@ -403,15 +412,28 @@ def replay_order_stream(spark, root):
     return _job(spark, root, "replay_order_stream")
 
 
+def _follow(spark: SparkSession, root: str, name: str, feeds: tuple, track) -> str:
+    """Land the named feeds file by file and call ``track(streams, folder)`` after each; returns the folder.
+
+    The folder holds the landed files and whatever ``track`` keeps there. Its name follows from the feeds' files, so
+    a call after a stop goes on from the stream's checkpoint, and new feed files start anew.
+    """
+    store = TableStore.for_inputs(spark, root, area="feed")
+    version = hashlib.sha1(f"{code_fingerprint()}:{raw.files_fingerprint(spark, root, feeds)}".encode()).hexdigest()[:12]
+    folder = f"{store.root}/streams/{name}-{version}"
+    landed = {f"{folder}/{feed}": raw.read_raw(spark, root, feed) for feed in feeds}
+    streams = lambda: [replay.read_order_stream(spark, f"{folder}/{feed}/*", raw.RAW_SCHEMAS[feed], files_per_trigger=None, fmt="parquet")
+                       for feed in feeds]
+    replay.land_batches(landed, store.scratch("landing"), lambda: track(streams(), folder))
+    return folder
+
+
 def _merged_feed(spark: SparkSession, root: str, store: TableStore, feed: str, reduce) -> DataFrame:
-    """Land a feed file by file and merge each into a stored table of its own."""
-    folder, checkpoint = store.scratch(f"{feed}_files"), store.scratch(f"{feed}_checkpoint")
-    name = f"{feed}_merged_{checkpoint.rsplit('-', 1)[-1]}"
-    merged = lambda: merge.merge_stream(
-        replay.read_order_stream(spark, folder, raw.RAW_SCHEMAS[feed], files_per_trigger=None, fmt="parquet"),
-        store, name, reduce, checkpoint)
-    replay.land_batches(raw.read_raw(spark, root, feed), store.scratch(f"{feed}_batches"), folder, merged)
-    return store.table(name)
+    """Land a feed file by file and merge each into a stored table."""
+    table = lambda folder: folder.rsplit("/", 1)[-1]
+    folder = _follow(spark, root, f"{feed}_merged", (feed,), lambda streams, folder: merge.merge_stream(
+        streams[0], store, table(folder), reduce, f"{folder}/checkpoint"))
+    return store.table(table(folder))
 
 
 def merge_order_feed(spark, root):
@@ -420,6 +442,42 @@ def merge_order_feed(spark, root):
     return _merged_feed(spark, root, store, "order_feed", merge.latest_versions)
 
 
+def stream_order_corrections(spark, root):
+    """Which details of an order changed when the feed sent it again."""
+    folder = _follow(spark, root, "corrections", ("order_feed",), lambda streams, folder: tracking.track_corrections(
+        streams[0], f"{folder}/log", f"{folder}/checkpoint"))
+    return _store(spark, root, "report_order_corrections", tracking.corrections(spark.read.parquet(f"{folder}/log")))
+
+
+def stream_order_completeness(spark, root):
+    """Whether all lines of each order of the feed arrived within the hour.
+
+    Orders of which only lines arrived are set aside in ``lines_without_order``.
+    """
+    folder = _follow(spark, root, "completeness", ("order_feed", "order_feed_lines"), lambda streams, folder: tracking.track_completeness(
+        *streams, f"{folder}/log", f"{folder}/checkpoint"))
+    orders, aside = tracking.completeness(spark.read.parquet(f"{folder}/log"))
+    _store(spark, root, "lines_without_order", aside)
+    return _store(spark, root, "report_order_completeness", orders)
+
+
+def feed_lines_as_sent(spark, root):
+    """Each line of the feed with the slot and size of its order as known when the line came."""
+    lines, orders = (raw.read_raw(spark, root, name) for name in ("order_feed_lines", "order_feed"))
+    return merge.lines_as_sent(lines, orders, ["order_dow", "order_hour_of_day", "basket_size"])
+
+
+def stream_hourly_intake(spark, root):
+    """Orders that the feed brings per clock hour, and the rows that came after the hour was closed."""
+    def track(streams, folder):
+        tracking.track_intake(streams[0], f"{folder}/counted", f"{folder}/checkpoint")
+        tracking.track_arrivals(streams[0], f"{folder}/arrived", f"{folder}/arrivals_checkpoint")
+
+    folder = _follow(spark, root, "intake", ("order_feed",), track)
+    return _store(spark, root, "report_hourly_intake", tracking.hourly_intake(
+        spark.read.parquet(f"{folder}/counted"), spark.read.parquet(f"{folder}/arrived")))
+
+
 def stream_department_demand(spark, root):
     """Items and orders of the live feed per weekday, hour and department.
 
@@ -585,6 +643,25 @@ def cohort_retention(spark, root):
     return retention.cohort_retention(L.clean_orders, L.raw("order_times"))
 
 
+def shopping_spells(spark, root):
+    """Each user's spells of orders between long pauses."""
+    L = Layers(spark, root)
+    return rhythm.shopping_spells(L.clean_orders, L.raw("order_times"))
+
+
+def checkout_peaks(spark, root):
+    """The most orders placed within ten minutes, for each day."""
+    L = Layers(spark, root)
+    return rhythm.checkout_peaks(L.clean_orders, L.raw("order_times"))
+
+
+def inventory_watchlist(spark, root):
+    """How many users are due to buy each product again in the coming week."""
+    L = Layers(spark, root)
+    return _store(spark, root, "report_inventory_watchlist", rhythm.products_due(
+        L.fact_order_items, L.clean_orders, L.raw("order_times"), L.dim_product))
+
+
 def prior_order_features(spark, root):
     L = Layers(spark, root)
     return _store(spark, root, "mart_prior_order_features",
@@ -593,9 +670,13 @@ def prior_order_features(spark, root):
 
 def mine_multi_item_rules(spark, root):
     p = stages.Params()
-    found = _store(spark, root, "mart_rule_baskets", build_baskets(spark, root))
     return _store(spark, root, "mart_two_item_rules",
-                  baskets.two_item_rules(baskets.require_baskets(found), p.min_support, p.min_confidence))
+                  baskets.two_item_rules(build_baskets(spark, root), p.min_support, p.min_confidence))
+
+
+def frequent_itemsets(spark, root):
+    """Product sets of any size that many baskets hold."""
+    return _store(spark, root, "mart_frequent_itemsets", baskets.frequent_itemsets(build_baskets(spark, root), stages.Params().min_support))
 
 
 # -- predictions without leaks --------------------------------------------------------------

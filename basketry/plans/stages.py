@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from basketry.functions.common import count_rows, union_all
 from basketry.operators import (actions, baskets, cleaning, layout, models, olap, quality, reports,
                                 segments, warehouse)
-from basketry.sources.raw import CORE_INPUTS, FEED_FILE_SCHEMA, input_path, read_raw, require_inputs
+from basketry.sources.raw import CORE_INPUTS, FEED_FILE_SCHEMA, files_fingerprint, read_raw, require_inputs
 from basketry.sources.store import TableStore, code_fingerprint
 from basketry.streaming import replay
 
@@ -101,17 +101,13 @@ class Context:
         self.raw_root = raw_root
         self.store = store or TableStore.for_inputs(spark, raw_root)
         self.params = params or Params()
-        self._inputs: str | None = None
-
-    def inputs_fingerprint(self) -> str:
-        """Hash of the path, size and time of every file of the raw inputs; read once per context."""
-        if self._inputs is None:
-            files = union_all([self.spark.read.format("binaryFile").load(input_path(self.raw_root, n))
-                               .select("path", "modificationTime", "length") for n in CORE_INPUTS])
-            row = files.agg(F.count("*").alias("n"), F.sum(F.xxhash64("path", "modificationTime", "length")
-                                                           .cast("decimal(38,0)")).alias("h")).first()
-            self._inputs = f"{row.n}-{row.h}"
-        return self._inputs
+        self._inputs: dict[tuple, str] = {}
+
+    def inputs_fingerprint(self, names: tuple = CORE_INPUTS) -> str:
+        """Hash of the path, size and time of every file of the named raw inputs; read once per context."""
+        if names not in self._inputs:
+            self._inputs[names] = files_fingerprint(self.spark, self.raw_root, names)
+        return self._inputs[names]
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.raw_root, name)
@@ -261,16 +257,13 @@ def replay_order_stream(ctx: Context) -> DataFrame:
 
 
 def optimize_fact_layout(ctx: Context) -> DataFrame:
-    """Time both benchmark queries, collect statistics, cluster both facts, time again."""
+    """Time both benchmark queries, cluster both facts, collect their statistics, time again."""
     items, orders = ctx.table("fact_order_items"), ctx.table("fact_orders")
     stamp = lambda: datetime.now(timezone.utc).replace(tzinfo=None)
     rows = [("department_hour_distribution", "before_optimize",
              layout.time_query(layout.department_hour_distribution(items)), stamp()),
             ("user_basket_summary", "before_optimize",
              layout.time_query(layout.user_basket_summary(orders)), stamp())]
-    ctx.store.attach(["fact_order_items", "fact_orders"])
-    ctx.publish("report_table_statistics",
-                layout.table_statistics(ctx.spark, ["fact_order_items", "fact_orders"]))
     files = ctx.params.cluster_files
     path = ctx.store.new_path("fact_order_items")
     layout.cluster_table(items, ["product_id", "department_id"], path, files, tiebreak=["order_id"])
@@ -278,6 +271,10 @@ def optimize_fact_layout(ctx: Context) -> DataFrame:
     path = ctx.store.new_path("fact_orders")
     layout.cluster_table(orders, ["user_id"], path, files, tiebreak=["order_id"])
     orders = ctx.store.commit("fact_orders", path)
+    # SQL readers see the clustered files from here on, and the planner knows their size.
+    ctx.store.attach(["fact_order_items", "fact_orders"])
+    ctx.publish("report_table_statistics",
+                layout.table_statistics(ctx.spark, ["fact_order_items", "fact_orders"]))
     rows += [("department_hour_distribution", "after_optimize",
               layout.time_query(layout.department_hour_distribution(items)), stamp()),
              ("user_basket_summary", "after_optimize",
@@ -297,7 +294,6 @@ def publish_report_pack(ctx: Context) -> DataFrame:
     rules, products, departments = t("mart_association_rules"), t("dim_product"), t("dim_department")
     rollup, cube = t("report_olap_rollup"), t("report_olap_cube")
     named = reports.named_cluster_profiles(t("report_cluster_profiles"))
-    timings = ctx.raw("stage_timings")
     pack = {
         "kpi_summary": reports.kpi_summary(t("fact_orders"), t("fact_order_items"), rules,
                                            t("report_stream_validation")),
@@ -318,8 +314,8 @@ def publish_report_pack(ctx: Context) -> DataFrame:
         "stream_health": reports.stream_health(t("report_stream_validation")),
         "stream_validation_detail": reports.stream_validation_detail(t("report_stream_validation")),
         "olap_validation_summary": reports.olap_validation_summary(t("report_olap_validation")),
-        "optimize_comparison": reports.optimize_comparison(layout.timing_summary(timings)),
-        "optimize_raw_timings": reports.optimize_raw_timings(timings),
+        "optimize_comparison": reports.optimize_comparison(t("report_optimize_summary")),
+        "optimize_raw_timings": reports.optimize_raw_timings(t("report_optimize_timings")),
         "exploratory_metrics": reports.exploratory_metrics(t("report_classifier_metrics"),
                                                            t("report_regression_metrics")),
         "ranked_feature_importance": reports.ranked_feature_importance(
@@ -376,6 +372,7 @@ class Stage:
     name: str
     run: Callable[[Context], DataFrame]
     needs: tuple = ()
+    inputs: tuple = ()  # raw inputs it reads besides the core ones
 
 
 STAGES = [
@@ -395,7 +392,7 @@ STAGES = [
            "train_power_user_classifier", "train_basket_size_regression", "replay_order_stream",
            "optimize_fact_layout")),
     Stage("review_predictive_results", review_predictive_results,
-          ("train_power_user_classifier", "train_basket_size_regression")),
+          ("train_power_user_classifier", "train_basket_size_regression"), ("glossary",)),
     Stage("review_prescriptive_actions", review_prescriptive_actions,
           ("run_olap_reports", "segment_customers")),
     Stage("release_smoke_check", release_smoke_check,
@@ -405,7 +402,8 @@ STAGE_BY_NAME = {s.name: s for s in STAGES}
 
 
 def _fingerprint(ctx: Context, stage: str) -> str:
-    return f"{stage}:{code_fingerprint()}:{ctx.params.fingerprint()}:{ctx.inputs_fingerprint()}"
+    inputs = CORE_INPUTS + STAGE_BY_NAME[stage].inputs
+    return f"{stage}:{code_fingerprint()}:{ctx.params.fingerprint()}:{ctx.inputs_fingerprint(inputs)}"
 
 
 def _finished(ctx: Context, name: str) -> bool:

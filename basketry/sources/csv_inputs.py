@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.common import union_all
-from basketry.sources.raw import CORE_INPUTS, CSV_OPTIONS, conform, schema_of
+from basketry.sources.raw import CORE_INPUTS, CSV_READ_OPTIONS, conform, restore_empty_texts, schema_of
 from basketry.sources.store import TableStore
 
 
@@ -22,7 +22,7 @@ def read_csv_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     for name in CORE_INPUTS:
         path = f"{folder.rstrip('/')}/{name}.csv"
         try:
-            rows = spark.read.options(**CSV_OPTIONS).csv(path)
+            rows = restore_empty_texts(spark.read.options(**CSV_READ_OPTIONS).csv(path))
         except AnalysisException:
             missing.append(path)
             continue

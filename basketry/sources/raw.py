@@ -57,11 +57,19 @@ def input_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Quotes inside quoted fields are doubled, white space and line breaks belong to the value, and
-# NULL has a mark of its own, so what is written reads back unchanged. An empty text is written as
-# a pair of quotes; a field with nothing in it reads as NULL.
-CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": r"\N",
+# Quotes inside quoted fields are doubled, and white space and line breaks belong to the value. NULL is
+# a field with nothing in it and an empty text a pair of quotes, so what is written reads back unchanged.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": "", "emptyValue": '""',
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# The reader takes its mark for NULL for a value like any other, so both marks must be none that a text has.
+_EMPTY = "\x00empty\x00"
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\x00null\x00", "emptyValue": _EMPTY}
+
+
+def restore_empty_texts(rows: DataFrame) -> DataFrame:
+    """Turn the reader's mark for a pair of quotes into the empty text it stands for."""
+    return rows.select(*[F.when(F.col(f"`{n}`") == _EMPTY, F.lit("")).otherwise(F.col(f"`{n}`")).alias(n) if kind == "string" else F.col(f"`{n}`")
+                         for n, kind in rows.dtypes])
 
 
 def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
@@ -90,10 +98,14 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) ->
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    return (spark.read.schema(schema)
-            .option("mode", "PERMISSIVE")
-            .options(**CSV_OPTIONS)
-            .csv(path))
+    return restore_empty_texts(spark.read.schema(schema).option("mode", "PERMISSIVE").options(**CSV_READ_OPTIONS).csv(path))
+
+
+def files_fingerprint(spark: SparkSession, root: str, names: Sequence[str]) -> str:
+    """Hash of the path, size and time of every file of the named inputs."""
+    files = union_all([spark.read.format("binaryFile").load(input_path(root, n)).select("path", "modificationTime", "length") for n in names])
+    row = files.agg(F.count("*").alias("n"), F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")).alias("h")).first()
+    return f"{row.n}-{row.h}"
 
 
 def input_exists(spark: SparkSession, path: str) -> bool:

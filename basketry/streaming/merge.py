@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.common import smallest_row_per_key
@@ -61,3 +61,20 @@ def department_demand(lines: DataFrame, orders: DataFrame, products: DataFrame)
                  .agg(F.count(F.lit(1)).alias("n")))
     return per_order.groupBy("order_dow", "order_hour_of_day", "department_id").agg(
         F.sum("n").alias("item_count"), F.count(F.lit(1)).alias("order_count"))
+
+
+def lines_as_sent(lines: DataFrame, orders: DataFrame, columns: list[str]) -> DataFrame:
+    """Each feed line with ``columns`` of its order as last received before the line or together with it.
+
+    Later versions of the order do not count, so a line shows what was known when it came. Lines
+    without an earlier version have NULLs. Lines and versions are put in one order of time per order and
+    the latest version is carried forward, so no line is paired with more than one version.
+    """
+    newest = smallest_row_per_key(orders.withColumn("_file", -F.col("batch_id")), ["order_id", "received_at"],
+                                  ["_file", *[c for c in orders.columns if c not in ("order_id", "received_at", "batch_id")]])
+    version = F.struct(F.col("received_at").alias("version_received_at"), *columns)
+    events = (newest.select("order_id", "received_at", version.alias("version"), F.lit(None).cast(lines.schema).alias("line"))
+              .union(lines.select("order_id", "received_at", F.lit(None).cast(newest.select(version.alias("v")).schema["v"].dataType),
+                                  F.struct(*lines.columns))))
+    upto = Window.partitionBy("order_id").orderBy("received_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (events.withColumn("known", F.max("version").over(upto)).filter("line IS NOT NULL").select("line.*", "known.*"))

@@ -9,7 +9,7 @@ file is counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from basketry.functions.common import null_safe_full_join
-from basketry.sources.raw import CSV_OPTIONS
+from basketry.sources.raw import CSV_OPTIONS, CSV_READ_OPTIONS, input_exists, restore_empty_texts
 
 SLOT_KEYS = ["order_dow", "order_hour_of_day"]
 FACT_ORDER_COLS = ["order_id", "user_id", "eval_set", "order_number", "order_dow",
@@ -69,19 +69,28 @@ def write_arrival_files(df: DataFrame, folder: str, batch_ids, columns,
          .write.mode("append").options(**CSV_OPTIONS).csv(folder))
 
 
-def land_batches(df: DataFrame, staging: str, folder: str, drain: Callable[[], object],
+def land_batches(feeds: Mapping[str, DataFrame], staging: str, drain: Callable[[], object],
                  batch_col: str = "batch_id") -> None:
-    """Land the rows of ``df`` in ``folder`` batch by batch, calling ``drain`` after each.
+    """Land each feed in its folder, a key of ``feeds``, batch by batch, calling ``drain`` after each batch.
 
-    The feed is written once, partitioned by batch, and each batch is then copied from its own
-    partition in as many files as it has tasks.  A stream that takes all waiting files and is
-    drained before the next batch lands sees exactly one batch per trigger, whatever its size.
+    A feed is written once to a folder under ``staging``, partitioned by batch, and each batch is then copied
+    to a folder of its own in as many files as it has tasks. A stream over ``<folder>/*`` that takes all
+    waiting files and is drained before the next batch lands sees exactly one batch per trigger,
+    whatever its size. Batches that landed in an earlier run are not landed again, so a stopped run goes on where it was.
     """
-    df.write.partitionBy(batch_col).parquet(staging)
-    staged = df.sparkSession.read.schema(df.schema).parquet(staging)
-    for row in df.select(batch_col).distinct().orderBy(batch_col).collect():
-        batch = staged.filter(F.col(batch_col).eqNullSafe(F.lit(row[0]))).select(*df.columns)
-        batch.write.mode("append").parquet(folder)
+    spark = next(iter(feeds.values())).sparkSession
+    batches = sorted({row[0] for df in feeds.values() for row in df.select(batch_col).distinct().collect()})
+    waiting = [b for b in batches if not all(input_exists(spark, f"{folder}/{b}") for folder in feeds)]
+    staged = {}
+    for i, (folder, df) in enumerate(feeds.items() if waiting else ()):
+        df.write.partitionBy(batch_col).parquet(f"{staging}/{i}")
+        staged[folder] = spark.read.schema(df.schema).parquet(f"{staging}/{i}").select(*df.columns)
+    for b in waiting:
+        for folder, rows in staged.items():
+            if not input_exists(spark, f"{folder}/{b}"):
+                rows.filter(F.col(batch_col) == b).write.parquet(f"{folder}/{b}")
+        drain()
+    if not waiting:
         drain()
 
 
@@ -106,7 +115,7 @@ def read_order_stream(spark: SparkSession, folder: str, schema: StructType | str
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS)
+        return restore_empty_texts(reader.options(**CSV_READ_OPTIONS).csv(folder))
     return reader.format(fmt).load(folder)
 
 

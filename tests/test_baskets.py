@@ -1,6 +1,8 @@
 """Basket mining against brute-force counts and hand-worked rules."""
 
 import itertools
+import math
+import random
 from collections import Counter
 
 import pytest
@@ -115,3 +117,21 @@ def test_recommend_for_all_users_uses_latest_basket(spark):
     got = {(r.user_id, r.rank): r.recommended_product_id
            for r in baskets.recommend_for_all_users(rules, items, products).collect()}
     assert got == {(7, 1): 10, (7, 2): 11, (8, 1): 12, (8, 2): 11}
+
+
+def test_itemsets_are_frequent_and_closed(spark):
+    rng = random.Random(5)
+    held = [sorted(rng.sample(range(1, 9), rng.randrange(2, 6)) + [20, 21, 22] * (i % 4 == 0)) for i in range(60)]
+    df = spark.createDataFrame(list(enumerate(held)), "order_id bigint, items array<bigint>")
+    for support in (0.1, 0.25):
+        count = {}
+        for basket in held:
+            for size in range(1, len(basket) + 1):
+                for chosen in itertools.combinations(basket, size):
+                    count[chosen] = count.get(chosen, 0) + 1
+        closed = {s: n for s, n in count.items() if len(s) > 1 and n / 60 >= support
+                  and not any(n == count.get(tuple(sorted({*s, x})), 0) for x in range(1, 23) if x not in s)}
+        found = {tuple(r["items"]): r for r in baskets.frequent_itemsets(df, support).collect()}
+        assert {s: r.order_count for s, r in found.items()} == closed and (20, 21, 22) in found
+        for s, r in found.items():
+            assert r.item_count == len(s) and r.lift == pytest.approx(r.support / math.prod(count[x,] / 60 for x in s))

@@ -13,7 +13,7 @@ from basketry.sources.store import TableStore
 from basketry.streaming import merge, replay
 
 # Made up for the test: names that CSV writers and readers tend to alter.
-AWKWARD = ['say "cheese", 1L', " padded ", "tab\tend\t", "two\nlines", "back\\slash", "", None, "Crème brûlée", "'"]
+AWKWARD = ["\\N", 'say "cheese", 1L', " padded ", "tab\tend\t", "two\nlines", "back\\slash", "", None, "Crème brûlée", "'"]
 
 
 def _export(spark, folder, replace):

@@ -104,6 +104,13 @@ def test_full_rebuild_resumes_after_a_stop(spark, data_dir, workdir, monkeypatch
     assert counts["report_classifier_feature_importance"] == 7
     assert store.table("report_release_verdict").first().passed
 
+    # The dashboard shows the timings that were measured, and SQL readers the clustered facts with statistics.
+    timings = lambda name: {(r.query_name, r.run_stage, r.seconds) for r in store.table(name).collect()}
+    assert timings("dashboard_optimize_raw_timings") == timings("report_optimize_timings")
+    for name in ("fact_order_items", "fact_orders"):
+        detail = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        assert detail["Location"].endswith(store.path(name)) and "rows" in detail["Statistics"]
+
 
 def test_stages_are_reused_only_for_the_same_inputs_and_parameters(spark, edge_root, workdir):
     root = str(workdir / "raw")
@@ -121,6 +128,13 @@ def test_stages_are_reused_only_for_the_same_inputs_and_parameters(spark, edge_r
     spark.read.parquet(f"{edge_root}/shop_orders.parquet").write.mode("append").parquet(f"{root}/shop_orders.parquet")
     stages.ensure_stage(context(), "build_silver_layer")
     assert store.table("bronze_orders").count() == 2 * before
+    glossary = spark.createDataFrame([("auc", "classifier", "m", "u")], raw.RAW_SCHEMAS["glossary"])
+    glossary.write.parquet(f"{root}/glossary.parquet")
+    names = ("review_predictive_results", "review_prescriptive_actions")
+    old = [stages._fingerprint(context(), name) for name in names]
+    glossary.write.mode("append").parquet(f"{root}/glossary.parquet")
+    new = [stages._fingerprint(context(), name) for name in names]
+    assert old[0] != new[0] and old[1] == new[1]
 
 
 def test_a_foreign_catalog_table_is_not_replaced(spark, workdir):

@@ -83,17 +83,20 @@ def test_uneven_batches_stream_one_per_trigger(spark, workdir):
     folder, checkpoint, totals = str(workdir / "feed"), str(workdir / "ckpt"), []
 
     def drain():
-        stream = replay.read_order_stream(spark, folder, orders.schema, files_per_trigger=None, fmt="parquet")
+        stream = replay.read_order_stream(spark, f"{folder}/*", orders.schema, files_per_trigger=None, fmt="parquet")
         replay.stream_slot_metrics(stream, lambda r, _: totals.append(r.agg(F.sum("stream_order_count")).first()[0]), checkpoint)
 
-    replay.land_batches(orders, str(workdir / "staged"), folder, drain)
+    first = orders.filter("batch_id < 3")
+    replay.land_batches({folder: first}, str(workdir / "staged"), drain)
+    assert totals == [orders.count() - 2, orders.count() - 1]
+    replay.land_batches({folder: orders}, str(workdir / "again"), drain)
     assert totals == [orders.count() - 2, orders.count() - 1, orders.count()]
     drain()
     assert len(totals) == 3
 
 
 def test_replay_files_keep_white_space_line_breaks_and_nulls(spark, workdir):
-    rows = [(1, "train\n"), (2, "\ta, \"b\" "), (3, None), (4, "x\r\ny")]
+    rows = [(1, "train\n"), (2, "\ta, \"b\" "), (3, None), (4, "x\r\ny"), (5, "\\N"), (6, ""), (7, '""'), (8, " ")]
     df = spark.createDataFrame([(i, s, 1) for i, s in rows], "order_id bigint, eval_set string, batch_id int")
     replay.write_arrival_files(df, str(workdir / "csv"), [1], ["order_id", "eval_set"])
     back = read_typed_csv(spark, str(workdir / "csv"), "order_id bigint, eval_set string")
