@@ -16,13 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.llm.common import saved
+from basketry.llm.common import parts, saved
 from basketry.llm.tokens import encoder
 
 # Documents whose links are scored in one task.
 BLOCK = 1 << 11
-# Documents whose results a task holds at once.
-PART = 500
 
 
 class PieceEncoder:
@@ -110,7 +108,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, key: str = "d
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_enc, b_enc = encoder(byte_path), piece_encoder(piece_path)
         a_label, b_label = _labels(len(a_enc.words)), _labels(len(b_enc.words))
-        for batch in (rows.slice(at, PART) for rows in batches for at in range(0, len(rows), PART)):
+        for batch in parts(batches):
             found = []
             for value in batch["text"]:
                 text_ = value.as_py()

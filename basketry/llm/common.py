@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a Python worker holds the results of few texts at once."""
+    return (batch.slice(at, rows) for batch in batches for at in range(0, len(batch), rows))
+
+
 def mix64(h: np.ndarray) -> np.ndarray:
     """Scatter the bits of 64-bit integers, so near values get unrelated hashes."""
     h = h ^ (h >> np.uint64(32))

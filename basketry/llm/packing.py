@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.llm.common import saved
+from basketry.llm.common import parts, saved
 from basketry.llm.tokens import encoder
 
 CAPACITY = 1024
@@ -37,7 +37,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(tokenizer_path)
-        for batch in batches:
+        for batch in parts(batches):
             owner, piece, start, length, ids = [], [], [], [], []
             for i, text_ in enumerate(batch["_text"]):
                 tokens = np.append(enc.encode(text_.as_py()), np.uint32(end_id)).astype("<u4")

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.llm.common import parts
+
 # At most about this many labelled texts of each class are used for the fit, none longer than MOST_CHARS.
 SAMPLE = 2500
 MOST_CHARS = 20_000
@@ -174,7 +176,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.array(model.weights)
-        for batch in batches:
+        for batch in parts(batches):
             texts, savings, part, size = batch["text"].to_pylist(), [], [], 0
             for i, value in enumerate(texts):
                 part.append(value.lower().encode())
