@@ -121,12 +121,12 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, key: str = "d
                 common = np.intersect1d(a_ends, b_ends, assume_unique=True)
                 a_last, b_last = np.searchsorted(a_ends, common), np.searchsorted(b_ends, common)
                 # Each group's A ids stand before its B ids.
-                marks, parts = (np.zeros(len(a), np.int8), np.zeros(len(b), np.int8)), np.empty(len(a) + len(b), object)
+                marks, joined = (np.zeros(len(a), np.int8), np.zeros(len(b), np.int8)), np.empty(len(a) + len(b), object)
                 marks[0][a_last], marks[1][b_last] = 1, 2
-                parts[np.arange(len(a)) + np.append(0, b_last + 1)[np.searchsorted(common, a_ends)]] = a_label[marks[0], a]
-                parts[np.arange(len(b)) + a_last[np.searchsorted(common, b_ends)] + 1] = b_label[marks[1], b]
+                joined[np.arange(len(a)) + np.append(0, b_last + 1)[np.searchsorted(common, a_ends)]] = a_label[marks[0], a]
+                joined[np.arange(len(b)) + a_last[np.searchsorted(common, b_ends)] + 1] = b_label[marks[1], b]
                 i, j, _ = link_tokens(a_ends, b_ends, links)
-                found.append((len(a), len(b), len(common), "".join(parts.tolist())[:-1], a[i].astype(np.int64) << 32 | b[j]))
+                found.append((len(a), len(b), len(common), "".join(joined.tolist())[:-1], a[i].astype(np.int64) << 32 | b[j]))
             counts, texts, pairs = [f[:3] for f in found], [f[3] for f in found], [f[4] for f in found]
             offsets = np.concatenate(([0], np.cumsum([len(p) for p in pairs])))
             yield pa.RecordBatch.from_arrays(

@@ -1,7 +1,8 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary and one on toxic text. A window of a
-text is compressed with the ordinary dictionary and again with the toxic one added; the bytes
+zstandard compresses with two dictionaries. That for ordinary text is trained by zstandard; that for toxic text
+holds the word parts that toxic texts use far more often, as a dictionary trained on whole toxic texts mostly learns
+what all texts have in common. A window of a text is compressed with the ordinary dictionary and again with the toxic one added; the bytes
 that the toxic dictionary saves measure how much the window has in common with toxic text
 beyond what ordinary text explains. A logistic curve, fitted on labelled texts that the
 dictionaries have not seen, turns a text's three most telling windows into a probability.
