@@ -4,7 +4,8 @@ Vectors are scaled to length one and split in halves, each half with its own sma
 cell of the product grid holds the vectors nearest to one codeword in both halves. A vector is
 compared with the cells around it, visited in order of the least distance at which they can hold
 anything. The visit ends once that distance is more than a link allows, so the target recall is
-one: no link is missed. Vectors in the cells visited are then compared exactly.
+one: no link is missed. Vectors in the cells visited are then compared exactly. Equal vectors are
+merged before all this and counted, so a million copies cost one vector and not a million squared.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ def _links(batch: pa.Table, similarity: float) -> pa.Table:
         return pa.table({c: pa.array([], pa.int64()) for c in ("row", "id", "n", "least")})
     (rows_s, ids_s), (rows_a, ids_a) = ((t["row"].to_numpy(), t["id"].to_numpy()) for t in (stored, asked))
     linked = (_unit(asked["vector"], len(rows_a)) @ _unit(stored["vector"], len(rows_s)).T >= similarity) & (rows_a[:, None] != rows_s[None])
-    counts, most = linked.sum(1), np.iinfo(np.int64).max
+    counts, most = np.where(linked, stored["copies"].to_numpy()[None], 0).sum(1), np.iinfo(np.int64).max
     low_a, low_s = ids_a.copy(), ids_s.copy()
     while counts.any():
         new_a = np.minimum(low_a, np.where(linked, low_s[None], most).min(1))
@@ -108,14 +109,19 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
     """
     value = F.transform(vector, lambda x: x.cast("double"))
     norm = F.sqrt(F.aggregate(value, F.lit(0.0), lambda a, x: a + x * x))
-    rows = saved(vectors.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("id"), F.col(label).alias("label"),
-                                norm.alias("norm"), F.col(vector).alias("vector")), "vectors")
-    usable = rows.filter("id IS NOT NULL AND label IS NOT NULL AND norm > 0 AND norm < double('infinity')")
-    totals = {r["size"]: r["count"] for r in usable.groupBy(F.size("vector").alias("size")).count().collect()}
-    picked = usable.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1e6 * SAMPLE / max(sum(totals.values()), 1)).select("vector", "norm").collect()
+    usable = F.col(key).isNotNull() & F.col(label).isNotNull() & (norm > 0) & (norm < float("inf"))
+    # Two hashes name a vector where its copies meet again; NULL where it is linked with nothing.
+    name = F.when(usable, F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
+    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(label).alias("label"), name.alias("name"), F.col(vector).alias("vector"))
+    merged = (rows.filter("name IS NOT NULL").groupBy("label", "name", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+              .select(F.monotonically_increasing_id().alias("row"), "id", "label", "name", "copies", "vector"))
+    merged = saved(merged, "vectors")
+    totals = {r["size"]: r["count"] for r in merged.groupBy(F.size("vector").alias("size")).count().collect()}
+    picked = merged.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1e6 * SAMPLE / max(sum(totals.values()), 1)).select("vector").collect()
     samples = {size: [] for size in totals}
     for r in picked:
-        samples[len(r.vector)].append(np.array(r.vector) / r.norm)
+        point = np.array(r.vector, np.float64)
+        samples[len(point)].append(point / np.linalg.norm(point))
     # Per length: both codebooks and the number of its first cell.
     books, cells_before = {}, 0
     for size, sample in samples.items():
@@ -123,21 +129,23 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
         books[size] = fit_codebook(points[:, :size // 2], codes), fit_codebook(points[:, size // 2:], codes), cells_before
         cells_before += len(books[size][0]) * len(books[size][1])
 
+    columns = ["row", "id", "label", "copies", "vector"]
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, size in ((b.filter(pc.equal(sizes, n)), n.as_py()) for b in batches
                             for sizes in [pc.list_value_length(b["vector"])] for n in sizes.unique()):
             points, (left, right, before) = _unit(batch["vector"], len(batch)), books[size]
             (i, first), (j, second) = _reach(points[:, :size // 2], left), _reach(points[:, size // 2:], right)
             cells = [[before + c for c in visit_cells(a, b, 2 - 2 * similarity + 1e-9)] for a, b in zip(first, second)]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("row", "id", "label", "vector")), pa.array(before + i * len(right) + j),
-                                              pa.array(cells, pa.list_(pa.int64()))], names=["row", "id", "label", "vector", "own", "near"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(before + i * len(right) + j),
+                                              pa.array(cells, pa.list_(pa.int64()))], names=[*columns, "own", "near"])
 
-    kind = rows.schema["label"].dataType.simpleString()
-    floats = rows.schema["vector"].dataType.simpleString()
-    placed = usable.select("row", "id", "label", "vector").mapInArrow(place, f"row long, id long, label {kind}, vector {floats}, own long, near array<long>")
+    kind, floats = (merged.schema[c].dataType.simpleString() for c in ("label", "vector"))
+    placed = merged.select(*columns).mapInArrow(
+        place, f"row long, id long, label {kind}, copies long, vector {floats}, own long, near array<long>")
     own = F.array(F.struct(F.col("own").alias("cell"), F.lit(False).alias("asked")))
     near = F.transform("near", lambda c: F.struct(c.alias("cell"), F.lit(True).alias("asked")))
-    sides = placed.select("row", "id", "label", "vector", F.explode(F.concat(own, near)).alias("s")).select("row", "id", "label", "vector", "s.*")
+    sides = placed.select(*columns, F.explode(F.concat(own, near)).alias("s")).select(*columns, "s.*")
     sides = saved(sides, "sides")
     blocks = lambda asked: F.ceil(F.count_if(F.col("asked") == asked) / BLOCK).cast("int")
     cells = sides.groupBy("label", "cell").agg(blocks(False).alias("a"), blocks(True).alias("b")).filter("a > 0 AND b > 0")
@@ -146,11 +154,14 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
              .withColumn("other", F.explode(F.sequence(F.lit(0), other - 1)))
              .withColumn("block", F.when(F.col("asked"), F.struct(F.col("other").alias("x"), F.col("mine").alias("y")))
                          .otherwise(F.struct(F.col("mine").alias("x"), F.col("other").alias("y"))))
-             .select("label", "cell", "block", "row", "id", "asked", "vector"))
+             .select("cell", "block", "asked", *columns))
     links = saved(dealt.groupBy("label", "cell", "block").applyInArrow(lambda t: _links(t, similarity), "row long, id long, n long, least long"), "links")
-    counts = links.groupBy("row").agg(F.sum("n").alias("n_links"))
-    groups = components(links.select(F.col("id").alias("a"), F.col("least").alias("b")))
+    counts = links.groupBy("row").agg(F.sum("n").alias("n"))
+    counts = merged.join(counts, "row", "left").select("label", "name", "id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    rows = rows.select("id", "label", "name").join(counts.withColumnRenamed("id", "first"), ["label", "name"], "left")
+    rows = saved(rows.select("id", "first", "n_links"), "copies")
+    groups = components(links.select(F.col("id").alias("a"), F.col("least").alias("b")).union(rows.filter("id <> first").select("id", "first")))
     component = F.coalesce("component", "id")
-    return (rows.select("row", "id").join(counts, "row", "left").join(groups, F.col("id") == F.col("node"), "left")
+    return (rows.join(groups, F.col("id") == F.col("node"), "left")
             .select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
                     component.eqNullSafe(F.col("id")).alias("kept")))

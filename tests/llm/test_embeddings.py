@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.llm import embeddings
 from basketry.llm.embeddings import near_duplicate_vectors
@@ -40,3 +41,12 @@ def test_each_length_is_compared_by_itself(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_very_many_copies_of_one_vector(spark):
+    """Two vectors that link, one with 60,000 copies and one with 40,000, and one that links with neither."""
+    vector = F.when(F.col("id") % 5 < 3, F.array(F.lit(1.0), F.lit(0.0), F.lit(-0.0))).otherwise(F.array(F.lit(1.0), F.lit(0.1), F.lit(0.0)))
+    rows = spark.range(100_000).select(F.col("id").alias("vec_id"), vector.alias("embedding"), F.lit(1).alias("label"))
+    other = spark.createDataFrame([(100_000, [0.0, 1.0, 0.0], 1)], rows.schema)
+    found = near_duplicate_vectors(rows.union(other)).groupBy("n_links", "component_id").count().collect()
+    assert sorted(map(tuple, found)) == [(0, 100_000, 1), (99_999, 0, 100_000)]
