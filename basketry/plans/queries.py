@@ -433,7 +433,7 @@ def _merged_feed(spark: SparkSession, root: str, store: TableStore, feed: str, r
     table = lambda folder: folder.rsplit("/", 1)[-1]
     folder = _follow(spark, root, f"{feed}_merged", (feed,), lambda streams, folder: merge.merge_stream(
         streams[0], store, table(folder), reduce, f"{folder}/checkpoint"))
-    return store.table(table(folder))
+    return merge.merged_table(store, table(folder), reduce)
 
 
 def merge_order_feed(spark, root):

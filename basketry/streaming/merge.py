@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.common import smallest_row_per_key
+from basketry.functions.common import smallest_row_per_key, union_all
 from basketry.sources.store import TableStore
 
 LINE_KEY = ["order_id", "line_number", "product_id"]
@@ -30,22 +31,46 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_KEY).distinct()
 
 
+def _part(name: str, number: int) -> str:
+    return f"{name}_part{number}"
+
+
+def _stored_parts(store: TableStore, name: str) -> list[str]:
+    """Names of the parts of a merged table, newest rows first."""
+    return list(takewhile(store.exists, (_part(name, number) for number in count())))
+
+
+def merged_table(store: TableStore, name: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table that :func:`merge_stream` keeps under ``name``, with all of its parts reduced together."""
+    return merge(union_all([store.table(part) for part in _stored_parts(store, name)]))
+
+
 def merge_stream(stream: DataFrame, store: TableStore, name: str,
                  merge: Callable[[DataFrame], DataFrame], checkpoint: str) -> DataFrame:
     """Merge the waiting files of ``stream`` into the stored table ``name`` and return it.
 
     ``merge`` reduces the stored and the new rows together. It must give the same when rows are
     merged twice: a batch that is repeated after a failure then changes nothing. The checkpoint
-    keeps a restart from skipping a file. Each trigger writes a new version of the table.
+    keeps a restart from skipping a file.
+
+    The table is stored in parts. New rows take the first empty part, together with the rows of the
+    full parts before it, which are emptied. A row is so rewritten as often as the number of
+    triggers can be doubled, and not at every trigger.
     """
     def update(batch: DataFrame, epoch: int) -> None:
-        new = merge(batch)
-        store.publish(name, merge(store.table(name).unionByName(new)) if store.exists(name) else new)
+        full = []
+        for part in _stored_parts(store, name):
+            if store.table(part).isEmpty():
+                break
+            full.append(part)
+        merged = store.publish(_part(name, len(full)), merge(union_all([merge(batch), *map(store.table, full)])))
+        for part in full:
+            store.publish(part, merged.limit(0))
 
     query = (stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return store.table(name)
+    return merged_table(store, name, merge)
 
 
 def department_demand(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

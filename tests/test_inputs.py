@@ -78,6 +78,25 @@ def test_merged_feed_is_the_same_in_any_order(spark, workdir):
         assert [(r.order_id, r.basket_size, r.batch_id) for r in merged.orderBy("order_id").collect()] == expected
 
 
+def test_merging_many_files_rewrites_few_rows(spark, workdir):
+    store, folder, written = TableStore(spark, str(workdir / "store")), str(workdir / "files"), []
+    publish = store.publish
+
+    def counted(name, rows):
+        stored = publish(name, rows)
+        written.append(stored.count())
+        return stored
+
+    store.publish = counted
+    for batch in range(1, 9):
+        row = (batch, 1, batch, batch, datetime(2026, 3, 2, 8, batch))
+        spark.createDataFrame([row], FEED).write.mode("append").parquet(folder)
+        stream = replay.read_order_stream(spark, folder, FEED, files_per_trigger=None, fmt="parquet")
+        merged = merge.merge_stream(stream, store, "orders", merge.latest_versions, str(workdir / "checkpoint"))
+    assert sorted(r.order_id for r in merged.collect()) == list(range(1, 9))
+    assert sum(written) == 1 + 2 + 1 + 4 + 1 + 2 + 1 + 8
+
+
 def test_two_item_rules_match_counting_by_hand(spark):
     draw = random.Random(4)
     sets = [sorted(draw.sample(range(9), draw.randint(2, 7))) for _ in range(60)]
