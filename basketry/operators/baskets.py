@@ -323,3 +323,26 @@ def recommend_for_all_users(rules: DataFrame, fact_items: DataFrame, products: D
     return (ranked.join(names, "recommended_product_id", "left")
             .select("user_id", "rank", "recommended_product_id", "product_name",
                     "best_confidence", "best_lift", "matched_rule_count"))
+
+
+def cross_sell_audience(rules: DataFrame, fact_items: DataFrame, products: DataFrame) -> DataFrame:
+    """For each rule, how many users bought its first product, and how many of them never bought the second.
+
+    The latter are whom a campaign for the second product can reach. A user's products that occur in
+    rules are gathered once, so lines are shuffled by user only and no pairs of products are formed.
+    ``rules`` should be stored, as their size is checked before they are broadcast.
+    """
+    sides = rules.select("antecedent_product_id", "consequent_product_id")
+    named = sides.select(F.explode(F.array(*sides.columns)).alias("product_id")).distinct()
+    owned = (fact_items.filter("user_id IS NOT NULL").select("user_id", "product_id")
+             .join(broadcast_if_small(named), "product_id", "left_semi")
+             .groupBy("user_id").agg(F.collect_set("product_id").alias("owned")))
+    reached = (owned.select("owned", F.explode("owned").alias("antecedent_product_id"))
+               .join(broadcast_if_small(sides), "antecedent_product_id")
+               .groupBy(*sides.columns)
+               .agg(F.count(F.lit(1)).alias("buyers"),
+                    F.count_if(~F.array_contains("owned", F.col("consequent_product_id"))).alias("audience")))
+    name = lambda side: products.select(F.col("product_id").alias(f"{side}_product_id"), F.col("product_name").alias(f"{side}_product_name"))
+    return (reached.join(rules.select(*sides.columns, "confidence", "lift"), sides.columns)
+            .join(name("antecedent"), "antecedent_product_id", "left").join(name("consequent"), "consequent_product_id", "left")
+            .select(*sides.columns, "antecedent_product_name", "consequent_product_name", "confidence", "lift", "buyers", "audience"))

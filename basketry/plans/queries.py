@@ -269,6 +269,12 @@ def recommend_for_all_users(spark, root):
     return baskets.recommend_for_all_users(_rules(spark, root), L.fact_order_items, L.dim_product)
 
 
+def cross_sell_audience(spark, root):
+    """Whom a campaign can reach per rule: users who bought its first product but never the second."""
+    L = Layers(spark, root)
+    return baskets.cross_sell_audience(_rules(spark, root), L.fact_order_items, L.dim_product)
+
+
 def rule_summary(spark, root):
     return quality.rule_summary(_rules(spark, root))
 

@@ -119,6 +119,17 @@ def test_recommend_for_all_users_uses_latest_basket(spark):
     assert got == {(7, 1): 10, (7, 2): 11, (8, 1): 12, (8, 2): 11}
 
 
+def test_cross_sell_audience_never_bought_the_second_product(spark):
+    items = spark.createDataFrame([(1, 10), (1, 10), (1, 11), (2, 10), (3, 10), (3, 12), (4, 11), (None, 10), (5, None), (6, 99)],
+                                  "user_id bigint, product_id bigint")
+    rules = spark.createDataFrame([(10, 11, 0.5, 2.0), (11, 10, 0.4, 2.0), (12, 10, 0.9, 1.1)],
+                                  "antecedent_product_id bigint, consequent_product_id bigint, confidence double, lift double")
+    products = spark.createDataFrame([(10, "a"), (11, "b")], "product_id bigint, product_name string")
+    got = {(r.antecedent_product_name, r.consequent_product_name): (r.buyers, r.audience)
+           for r in baskets.cross_sell_audience(rules, items, products).collect()}
+    assert got == {("a", "b"): (3, 2), ("b", "a"): (2, 1), (None, "a"): (1, 0)}
+
+
 def test_itemsets_are_frequent_and_closed(spark):
     rng = random.Random(5)
     held = [sorted(rng.sample(range(1, 9), rng.randrange(2, 6)) + [20, 21, 22] * (i % 4 == 0)) for i in range(60)]
