@@ -146,3 +146,12 @@ def test_itemsets_are_frequent_and_closed(spark):
         assert {s: r.order_count for s, r in found.items()} == closed and (20, 21, 22) in found
         for s, r in found.items():
             assert r.item_count == len(s) and r.lift == pytest.approx(r.support / math.prod(count[x,] / 60 for x in s))
+
+
+def test_baskets_stay_in_place_while_rare_products_are_dropped(spark, capsys):
+    df = spark.createDataFrame([(1, [1, 2, 3]), (2, [2, 3]), (3, [9, 10])], "order_id bigint, items array<bigint>")
+    frequent = baskets.item_frequencies(df).filter("item_order_count > 1")
+    kept = baskets._frequent_part(df, frequent, 0.5)
+    assert {r.order_id: r["items"] for r in kept.collect() if r["items"]} == {1: [2, 3], 2: [2, 3]}
+    kept.explain()
+    assert "hashpartitioning(order_id" not in capsys.readouterr().out
