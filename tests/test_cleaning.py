@@ -112,3 +112,16 @@ def test_dimensions_hold_referenced_keys_only(spark):
         "aisle string, department string")
     aisles = {(r.aisle_id, r.aisle) for r in warehouse.dim_aisle(products).collect()}
     assert aisles == {(5, "x"), (None, None)}
+
+
+def test_order_fact_counts_departments_without_sorting_lines(spark, capsys):
+    lines = spark.createDataFrame(
+        [(1, 7, "prior", 1, 2, 9, None, 4, 1), (1, 7, "prior", 1, 2, 9, None, 4, 0), (1, 7, "prior", 1, 2, 9, None, 5, 1),
+         (1, 7, "prior", 1, 2, 9, None, None, 0), (2, 7, "prior", 2, 3, 9, 5.0, None, 0)],
+        "order_id bigint, user_id bigint, eval_set string, order_number int, order_dow int, order_hour_of_day int, "
+        "days_since_prior_order double, department_id bigint, reordered int")
+    orders = warehouse.fact_orders(lines)
+    assert {r.order_id: (r.basket_size, r.reordered_item_count, r.distinct_department_count) for r in orders.collect()} == {
+        1: (4, 2, 2), 2: (1, 0, 0)}
+    orders.explain()
+    assert "ObjectHashAggregate" not in capsys.readouterr().out
