@@ -125,3 +125,15 @@ def test_order_fact_counts_departments_without_sorting_lines(spark, capsys):
         1: (4, 2, 2), 2: (1, 0, 0)}
     orders.explain()
     assert "ObjectHashAggregate" not in capsys.readouterr().out
+
+
+def test_cube_counts_orders_without_copying_lines(spark, capsys):
+    lines = spark.createDataFrame([(1, 4, 0, 1), (1, 4, 0, 1), (1, 5, 0, 1), (1, None, 0, 1), (2, 4, 1, 1), (2, 4, 0, 1), (None, 4, 0, 1)],
+                                  "order_id bigint, department_id bigint, order_dow int, item_qty int")
+    cube = olap.demand_cube(lines)
+    got = {(r.grouping_level, r.department_id, r.order_dow): (r.total_items, r.distinct_orders) for r in cube.collect()}
+    assert got == {(0, 4, 0): (4, 2), (0, 5, 0): (1, 1), (0, None, 0): (1, 1), (0, 4, 1): (1, 1), (1, 4, None): (5, 2), (1, 5, None): (1, 1),
+                   (1, None, None): (1, 1), (2, None, 0): (6, 2), (2, None, 1): (1, 1), (3, None, None): (7, 2)}
+    cube.explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "partial_count(distinct" not in plan
