@@ -1,11 +1,16 @@
 """Silver and gold layers on the edge-case rows, with values worked out by hand."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.functions.common import TASK_SIZES, bounded_tasks
 from basketry.operators import cleaning, olap, quality, warehouse
 from basketry.plans.layers import Layers
 from basketry.sources.raw import read_typed_csv
+from basketry.sources.store import TableStore
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +142,34 @@ def test_cube_counts_orders_without_copying_lines(spark, capsys):
     cube.explain()
     plan = capsys.readouterr().out
     assert "Window" in plan and "partial_count(distinct" not in plan
+
+
+def test_stored_lines_are_added_up_before_orders_move(spark, capsys):
+    lines = spark.createDataFrame(
+        [(1, 7, "prior", 1, 2, 9, None, 4, 1), (1, 7, "prior", 1, 2, 9, None, 5, 2), (1, 7, "prior", 1, 2, 9, None, None, 0),
+         (2, 7, "prior", 2, 3, 9, 5.0, None, 0)],
+        "order_id bigint, user_id bigint, eval_set string, order_number int, order_dow int, order_hour_of_day int, "
+        "days_since_prior_order double, department_id bigint, reordered int")
+    orders = warehouse.fact_orders_of_stored(lines)
+    assert orders.dtypes == warehouse.fact_orders(lines).dtypes
+    orders.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(orders.collect()) == sorted(warehouse.fact_orders(lines).collect())
+
+
+def test_tasks_are_bounded_while_a_block_runs(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    with bounded_tasks(spark):
+        assert spark.conf.get(key) == TASK_SIZES[key]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"  # set by the session
+    assert spark.conf.get(key, None) is None
+
+
+def test_names_on_every_line_are_stored_once(spark, workdir):
+    # Made-up names of 200 characters, 1.6 MB in all, each on five lines.
+    lines = spark.range(0, 40_000, 1, 1).select(F.repeat(F.sha2((F.col("id") / 5).cast("bigint").cast("string"), 256), 3).alias("product_name"))
+    store = TableStore(spark, str(workdir))
+    store.publish("lines", lines)
+    part = next(Path(store.path("lines")).glob("*.parquet"))
+    column = pq.ParquetFile(part).metadata.row_group(0).column(0)
+    assert column.total_uncompressed_size < 2_000_000
