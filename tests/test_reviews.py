@@ -80,3 +80,13 @@ def test_reviews_attach_glossary_text_by_name_and_lane(spark):
     stacked = reports.exploratory_metrics(classifier, regression).collect()
     assert [(r.metric_group, r.metric_group_order) for r in stacked] == [
         ("classifier", 1), ("classifier", 1), ("regression", 2)]
+
+
+def test_top_products_settles_ties_by_orders(spark, capsys):
+    lines = spark.createDataFrame([(1, 1), (1, 1), (1, 1), (1, 2), (2, 2), (1, 3), (1, 3), (3, 4), (4, 9), (5, 9)], "order_id bigint, product_id bigint")
+    products = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "product_id bigint, product_name string")
+    top = reports.top_products(lines, products, 2)
+    assert [tuple(r) for r in top.orderBy("rank").collect()] == [(1, "a", 3, 1), (2, "b", 2, 2)]
+    assert [r.product_name for r in reports.top_products(lines, products, 4).orderBy("rank").collect()] == ["a", "b", None, "c"]
+    top.explain()
+    assert "_name" in capsys.readouterr().out
