@@ -155,3 +155,11 @@ def test_baskets_stay_in_place_while_rare_products_are_dropped(spark, capsys):
     assert {r.order_id: r["items"] for r in kept.collect() if r["items"]} == {1: [2, 3], 2: [2, 3]}
     kept.explain()
     assert "hashpartitioning(order_id" not in capsys.readouterr().out
+
+
+def test_pairs_are_dealt_out_by_their_number(spark):
+    found = spark.createDataFrame([(i, list(range(i % 3, 12))) for i in range(40)], "order_id bigint, items array<bigint>").coalesce(1)
+    dealt = baskets._deal_by_pairs(found, baskets.PAIR_CHUNK, 50)
+    assert dealt.rdd.getNumPartitions() >= 40
+    rows = lambda df: sorted(df.collect())
+    assert rows(baskets.pair_counts(found, pairs_per_task=50)) == rows(baskets.pair_counts(found))
