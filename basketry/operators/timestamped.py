@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.common import utc_date, utc_hour, utc_weekday
+from basketry.functions.common import broadcast_if_small, utc_date, utc_hour, utc_weekday
 from basketry.operators.retention import placed_orders
 
 # Gaps are capped at this many days, as in the order history.
@@ -31,13 +31,30 @@ def number_orders(orders: DataFrame, order_times: DataFrame) -> DataFrame:
 
 
 def flag_reordered(lines: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Lines of numbered orders; ``reordered`` is 1 when the user bought the product in an earlier order."""
-    owned = lines.select("order_id", "product_id").join(
-        numbered.select("order_id", "user_id", "order_number"), "order_id")
-    first = owned.groupBy("user_id", "product_id").agg(F.min("order_number").alias("first_number"))
-    return (owned.join(first, ["user_id", "product_id"], "left")
-            .select("order_id", "product_id",
-                    F.coalesce(F.col("first_number") < F.col("order_number"), F.lit(False)).cast("int").alias("reordered")))
+    """Lines of numbered orders; ``reordered`` is 1 when the user bought the product in an earlier order.
+
+    Products move to their user as one list per order, which takes a fraction of what single lines would.
+    Lines without a product stay, and are never reordered.
+    """
+    baskets = (lines.select("order_id", "product_id").join(numbered.select("order_id", "user_id", "order_number"), "order_id")
+               .groupBy("order_id", "user_id", "order_number")
+               .agg(F.collect_list("product_id").alias("products"), F.count_if(F.col("product_id").isNull()).cast("int").alias("unnamed")))
+    every = F.concat("products", F.array_repeat(F.lit(None).cast("bigint"), F.col("unnamed")))
+    owned = baskets.repartition("user_id").select("order_id", "user_id", "order_number", F.explode(every).alias("product_id"))
+    first = F.min("order_number").over(Window.partitionBy("user_id", "product_id"))
+    known = F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+    return owned.select("order_id", "product_id",
+                        F.coalesce(known & (first < F.col("order_number")), F.lit(False)).cast("int").alias("reordered"))
+
+
+def lines_without_order(lines: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Lines whose order is not among ``numbered``, those without an order id included.
+
+    The missing orders are looked up first, so that lines only move when a great many orders are missing.
+    """
+    missing = lines.select("order_id").distinct().join(numbered.select("order_id"), "order_id", "left_anti")
+    missing = broadcast_if_small(missing.withColumnRenamed("order_id", "missing_id"))
+    return lines.join(missing, F.col("order_id").eqNullSafe(F.col("missing_id")), "left_semi")
 
 
 def measure_orders(numbered: DataFrame, flagged: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Churn risk, cohorts, prior-only features and imported timestamps on small hand-made inputs."""
 
+import re
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -75,3 +77,15 @@ def test_imported_orders_follow_their_times(spark):
     numbered = timestamped.number_orders(orders, times)
     rows = timestamped.measure_orders(numbered, timestamped.flag_reordered(lines, numbered)).orderBy("order_number").collect()
     assert [tuple(r)[:8] for r in rows] == [(2, 1, 1, 0, 9, None, 2, 0), (1, 1, 2, 0, 23, 7.0, 2, 1)]
+
+
+def test_reorder_flags_move_orders_to_their_user_instead_of_lines(spark, capsys):
+    numbered = spark.createDataFrame([(1, 1, 1), (2, 1, 2), (3, 2, 1)], "order_id bigint, user_id bigint, order_number int")
+    lines = spark.createDataFrame([(1, 7), (1, None), (2, 7), (2, 7), (2, None), (2, 8), (3, 7), (50, 7), (None, 7), (None, 7)],
+                                  "order_id bigint, product_id bigint")
+    flagged = timestamped.flag_reordered(lines, numbered)
+    assert Counter(map(tuple, flagged.collect())) == Counter({(1, 7, 0): 1, (1, None, 0): 1, (2, 7, 1): 2, (2, None, 0): 1, (2, 8, 0): 1, (3, 7, 0): 1})
+    flagged.explain()
+    exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", capsys.readouterr().out)
+    assert exchanges and not any("product_id" in keys for keys in exchanges)
+    assert Counter(map(tuple, timestamped.lines_without_order(lines, numbered).collect())) == Counter({(50, 7): 1, (None, 7): 2})
