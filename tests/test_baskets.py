@@ -9,8 +9,11 @@ import pytest
 from hypothesis import given, settings, HealthCheck
 from hypothesis import strategies as st
 
+from basketry.functions.common import TASK_SIZES
 from basketry.operators import baskets
+from basketry.plans import queries
 from basketry.plans.layers import Layers
+from basketry.sources.store import TableStore
 
 LINE_SCHEMA = "order_id bigint, product_id bigint"
 
@@ -163,3 +166,16 @@ def test_pairs_are_dealt_out_by_their_number(spark):
     assert dealt.rdd.getNumPartitions() >= 40
     rows = lambda df: sorted(df.collect())
     assert rows(baskets.pair_counts(found, pairs_per_task=50)) == rows(baskets.pair_counts(found))
+
+
+def test_recommendations_for_all_users_are_computed_in_bounded_tasks(spark, edge_root, monkeypatch):
+    limits = []
+    write = TableStore.publish
+
+    def publish(self, name, df, require_rows=False):
+        limits.append((name, spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None)))
+        return write(self, name, df, require_rows)
+
+    monkeypatch.setattr(TableStore, "publish", publish)
+    queries.recommend_for_all_users(spark, edge_root).collect()
+    assert ("mart_user_recommendations", TASK_SIZES["spark.sql.adaptive.advisoryPartitionSizeInBytes"]) in limits
