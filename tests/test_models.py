@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import models, segments
+from basketry.plans import stages
+from basketry.sources.store import TableStore
 
 USERS = ("user_id bigint, total_orders int, avg_basket_size double, avg_days_since_prior_order double, "
          "avg_reordered_item_rate double, avg_distinct_department_count double, "
@@ -107,3 +109,17 @@ def test_roc_area_counts_ties_as_half(spark):
     expected = np.mean([1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg])
     assert models.area_under_roc(df) == pytest.approx(expected)
     assert models.area_under_roc(df.filter("power_user = 1")) is None
+
+
+def test_regression_stage_joins_orders_to_users_once(spark, workdir):
+    store = TableStore(spark, str(workdir))
+    ctx = stages.Context(spark, "unused", store)
+    store.publish("fact_orders", spark.range(200).selectExpr(
+        "id AS order_id", "id % 20 AS user_id", "3 + id % 7 AS basket_size", "int(1 + id / 20) AS order_number", "int(id % 7) AS order_dow",
+        "int(id % 24) AS order_hour_of_day", "double(id % 30) AS days_since_prior_order"))
+    store.publish("mart_user_segments", spark.range(20).selectExpr(
+        "id AS user_id", "10 AS total_orders", "double(id) AS avg_basket_size", "7.0D AS avg_days_since_prior_order",
+        "0.5D AS avg_reordered_item_rate", "2.0D AS avg_distinct_department_count", "int(id % 3) AS cluster_id"))
+    metrics = {r.metric_name for r in stages.train_basket_size_regression(ctx).collect()}
+    assert metrics == {"linear_regression_rmse", "linear_regression_r2", "mean_baseline_rmse"}
+    assert store.table("mart_basket_regression_inputs").count() == 200
