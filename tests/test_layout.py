@@ -33,6 +33,18 @@ def test_single_column_layout_orders_files(spark, workdir):
         assert a_hi <= b_lo
 
 
+def test_large_files_are_sorted_in_ranges(spark, workdir, monkeypatch):
+    monkeypatch.setattr(layout, "SORTED_ROWS", 100)
+    df = spark.createDataFrame([(i, (i * 7919) % 5000) for i in range(20000)], "order_id bigint, user_id bigint").repartition(8)
+    out = layout.cluster_table(df, ["user_id"], str(workdir / "r"), files=4, tiebreak=["order_id"])
+    assert out.exceptAll(df).count() == 0 and df.exceptAll(out).count() == 0
+    files = spark.read.parquet(str(workdir / "r")).select("_metadata.file_name", "_metadata.row_index", "user_id", "order_id").orderBy(
+        "file_name", "row_index").collect()
+    assert len({r.file_name for r in files}) == 4
+    keys = [(r.user_id, r.order_id) for r in files]
+    assert keys == sorted(keys)
+
+
 def test_timing_summary_and_verdicts(spark):
     t = datetime(2026, 3, 2)
     rows = [("q1", "before_optimize", 0.6994, t), ("q1", "after_optimize", 0.8350, t),
