@@ -110,9 +110,9 @@ def purchase_metrics(scored: DataFrame) -> DataFrame:
     ``top_precision`` is the share of bought ones among each order's best products, as many as
     the order bought again; ``bought_share`` is what a random order of products would reach.
     """
-    counts = rank_products(scored).join(scored.select("order_id", "product_id", "bought"), ["order_id", "product_id"])
-    size = F.sum("bought").over(Window.partitionBy("order_id"))
-    one = counts.withColumn("size", size).agg(
+    order = Window.partitionBy("user_id", "order_id")
+    rank = F.row_number().over(order.orderBy(F.desc("score"), "product_id"))
+    one = scored.select("bought", rank.alias("rank"), F.sum("bought").over(order).alias("size")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("bought").alias("base"),
         F.avg(F.when(F.col("rank") <= F.col("size"), F.col("bought"))).alias("top")).first()
     rows = [("auc", area_under_roc(scored, label="bought")), ("bought_share", one.base), ("top_precision", one.top),

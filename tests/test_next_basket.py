@@ -62,6 +62,14 @@ def test_habits_rank_first_and_scores_hold_on_other_users(spark, shop):
     assert metrics["auc"] > 0.95 and metrics["top_precision"] > 0.9 > metrics["bought_share"]
 
 
+def test_metrics_count_each_scored_row_once(spark):
+    rows = [(1, 10, 5, 0.9, 1), (1, 10, 5, 0.9, 1), (1, 11, 5, 0.2, 0), (2, 10, 6, 0.3, 0), (2, 12, 6, 0.1, 1)]
+    scored = spark.createDataFrame(rows, "order_id bigint, product_id bigint, user_id bigint, score double, bought int").withColumn("times_bought", F.lit(1))
+    found = {r.metric_name: r.metric_value for r in next_basket.purchase_metrics(scored).collect()}
+    assert found["scored_pairs"] == 5 and found["bought_share"] == 0.6
+    assert abs(found["top_precision"] - 2 / 3) < 1e-12
+
+
 def test_without_known_orders_the_share_is_the_score(spark):
     orders, lines = [(1, 1, "prior", 1, None), (2, 1, "test", 2, 3.0)], [(1, 5, 1), (1, 4, 2)]
     orders, lines = spark.createDataFrame(orders, ORDERS), spark.createDataFrame(lines, LINES)
